@@ -33,6 +33,20 @@ EARLY_STOP_ROWS = 10_000
 HOLDOUT_SHARE = 0.1
 
 
+ROWS_PER_PARTITION = 200_000
+
+
+def sized(data: DataFrame) -> DataFrame:
+    """Repartition training rows to about 200,000 per partition.
+
+    Tree learners run several distributed passes per tree; with few rows, many
+    tiny partitions cost more in task overhead than the passes themselves, and
+    with many rows this keeps every task a bounded slice.
+    """
+    n = data.count()
+    return data.repartition(max(1, -(-n // ROWS_PER_PARTITION)))
+
+
 def vector_col(features: Column) -> Column:
     """MLlib vector of a feature array with NaN replaced by 0."""
     return array_to_vector(F.transform(features, lambda x: F.nanvl(x, F.lit(0.0))))
@@ -50,8 +64,8 @@ def training_rows(features: DataFrame, splits=("train", "validation")) -> DataFr
 
 def fit_forest(train: DataFrame, preset: str = "baseline") -> RandomForestClassificationModel:
     """Random forest on ``features`` and ``label`` (seed 42)."""
-    data = train.select(vector_col(F.col("features")).alias("fv"),
-                        F.col("label").cast("double").alias("y"))
+    data = sized(train.select(vector_col(F.col("features")).alias("fv"),
+                              F.col("label").cast("double").alias("y")))
     est = RandomForestClassifier(featuresCol="fv", labelCol="y", seed=SEED, maxBins=255,
                                  probabilityCol="prob_forest", rawPredictionCol="raw_forest",
                                  predictionCol="pred_forest", **FOREST_PRESETS[preset])
@@ -118,6 +132,7 @@ def fit_boosted(train_z: DataFrame, rounds: int = BOOSTED_ROUNDS) -> GBTClassifi
                           F.col("label").cast("double").alias("y"), "row_id")
     params = dict(featuresCol="zv", labelCol="y", maxIter=rounds, stepSize=BOOSTED_STEP,
                   maxDepth=5, minInstancesPerNode=20, maxBins=255, seed=SEED)
+    data = sized(data)
     if data.count() > EARLY_STOP_ROWS:
         data = data.withColumn("held_out", holdout_flag())
         params["validationIndicatorCol"] = "held_out"

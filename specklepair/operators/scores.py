@@ -61,7 +61,7 @@ def threshold_labels(scores: DataFrame, cutoff: float = 0.5) -> DataFrame:
 
 THRESHOLD_LABELS_SQL = """
 SELECT run_id, row_id, scored_at,
-       CASE WHEN NOT isnan(prob_original) AND prob_original > 0.5 THEN 1 ELSE 0 END AS label
+       CASE WHEN NOT ((prob_original)::VARCHAR ILIKE '%nan%') AND prob_original > 0.5 THEN 1 ELSE 0 END AS label
 FROM model_scores
 """
 
@@ -88,7 +88,7 @@ avg AS (
 AVERAGE_VIEWS_SQL = f"""
 WITH {_NEWEST_SIAMESE}
 SELECT row_id, probability,
-       CASE WHEN NOT isnan(probability) AND probability > 0.5 THEN 1 ELSE 0 END AS label
+       CASE WHEN NOT ((probability)::VARCHAR ILIKE '%nan%') AND probability > 0.5 THEN 1 ELSE 0 END AS label
 FROM avg
 """
 
@@ -109,7 +109,7 @@ WITH f AS (SELECT row_id, arg_max_null(prob_original, scored_at) AS p_forest
 b AS (SELECT row_id, arg_max_null(prob_original, scored_at) AS p_boosted
       FROM model_scores WHERE run_id = 'boosted_v3' GROUP BY row_id)
 SELECT row_id, p_forest, p_boosted, (p_forest + p_boosted) / 2 AS probability,
-       CASE WHEN NOT isnan((p_forest + p_boosted) / 2) AND (p_forest + p_boosted) / 2 > 0.5
+       CASE WHEN NOT (((p_forest + p_boosted) / 2)::VARCHAR ILIKE '%nan%') AND (p_forest + p_boosted) / 2 > 0.5
             THEN 1 ELSE 0 END AS label
 FROM f JOIN b USING (row_id)
 """
@@ -194,7 +194,7 @@ ACCURACY_SQL = f"""
 WITH {_VALIDATION_ROWS},
 c AS (
   SELECT run_id, row_id,
-         ((CASE WHEN NOT isnan(p) AND p > 0.5 THEN 1 ELSE 0 END) = label)::DOUBLE AS ok,
+         ((CASE WHEN NOT ((p)::VARCHAR ILIKE '%nan%') AND p > 0.5 THEN 1 ELSE 0 END) = label)::DOUBLE AS ok,
          (row_number() OVER (PARTITION BY run_id ORDER BY row_id) - 1) // 32 AS batch
   FROM v),
 b AS (SELECT run_id, avg(ok) AS m FROM c GROUP BY run_id, batch)
@@ -211,7 +211,7 @@ c AS (
          -(label * greatest(CASE WHEN p > 0 THEN ln(p) ELSE -100 END, -100)
            + (1 - label) * greatest(CASE WHEN p < 1 THEN ln(1 - p) ELSE -100 END, -100)) AS l,
          (row_number() OVER (PARTITION BY run_id ORDER BY row_id) - 1) // 32 AS batch
-  FROM v WHERE NOT isnan(p)),
+  FROM v WHERE NOT ((p)::VARCHAR ILIKE '%nan%')),
 b AS (SELECT run_id, avg(l) AS m FROM c GROUP BY run_id, batch)
 SELECT run_id, (SELECT count(*) FROM c WHERE c.run_id = r.run_id) AS n,
        (SELECT avg(l) FROM c WHERE c.run_id = r.run_id) AS loss,
@@ -243,7 +243,7 @@ def score_auc(scores: DataFrame, manifest: DataFrame) -> DataFrame:
 
 SCORE_AUC_SQL = f"""
 WITH {_VALIDATION_ROWS},
-c AS (SELECT * FROM v WHERE NOT isnan(p)),
+c AS (SELECT * FROM v WHERE NOT ((p)::VARCHAR ILIKE '%nan%')),
 pairs AS (
   SELECT a.run_id,
          sum(CASE WHEN a.p > b.p THEN 1.0 WHEN a.p = b.p THEN 0.5 ELSE 0 END) AS wins,
@@ -277,7 +277,7 @@ def threshold_sweep(scores: DataFrame, manifest: DataFrame) -> DataFrame:
 
 THRESHOLD_SWEEP_SQL = f"""
 WITH {_VALIDATION_ROWS},
-c AS (SELECT * FROM v WHERE NOT isnan(p)),
+c AS (SELECT * FROM v WHERE NOT ((p)::VARCHAR ILIKE '%nan%')),
 g AS (SELECT round(k * 0.05, 2)::DOUBLE AS cutoff FROM range(1, 20) t(k)),
 x AS (SELECT c.run_id, g.cutoff, c.p > g.cutoff AS pred, c.label = 1 AS y FROM c, g)
 SELECT run_id, cutoff,
@@ -318,7 +318,7 @@ c AS (
   SELECT row_id, o, h, v, (o > 0.5)::INT + (h > 0.5)::INT + (v > 0.5)::INT AS positives
   FROM newest
   WHERE o IS NOT NULL AND h IS NOT NULL AND v IS NOT NULL
-    AND NOT isnan(o) AND NOT isnan(h) AND NOT isnan(v))
+    AND NOT ((o)::VARCHAR ILIKE '%nan%') AND NOT ((h)::VARCHAR ILIKE '%nan%') AND NOT ((v)::VARCHAR ILIKE '%nan%'))
 SELECT row_id, positives::INT AS positives, greatest(o, h, v) - least(o, h, v) AS spread,
        ((o + h + v) / 3 > 0.5)::INT AS averaged_label
 FROM c WHERE positives BETWEEN 1 AND 2

@@ -157,7 +157,7 @@ p AS (
          / nullif((o IS NOT NULL)::INT + (h IS NOT NULL)::INT + (v IS NOT NULL)::INT, 0) AS p
   FROM n)
 SELECT m.row_id, '(' || m.id_noise_1 || ',' || m.id_noise_2 || ')' AS id_pair,
-       CASE WHEN NOT isnan(p.p) AND p.p > 0.5 THEN 1 ELSE 0 END AS label
+       CASE WHEN NOT ((p.p)::VARCHAR ILIKE '%nan%') AND p.p > 0.5 THEN 1 ELSE 0 END AS label
 FROM pair_manifest m LEFT JOIN p USING (row_id) WHERE m.split = 'test' ORDER BY m.row_id
 """
 
@@ -168,7 +168,7 @@ WITH n AS (
   SELECT row_id, arg_max_null(prob_original, scored_at) AS o
   FROM model_scores WHERE run_id = 'forest_v3' GROUP BY row_id)
 SELECT m.row_id, m.split, m.id_noise_1, m.id_noise_2,
-       CASE WHEN NOT isnan(n.o) AND n.o > 0.5 THEN 1 ELSE 0 END AS label
+       CASE WHEN NOT ((n.o)::VARCHAR ILIKE '%nan%') AND n.o > 0.5 THEN 1 ELSE 0 END AS label
 FROM pair_manifest m LEFT JOIN n USING (row_id) WHERE m.split = 'test' ORDER BY m.row_id
 """
 
