@@ -3,10 +3,14 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from specklepair.operators import descriptors as D
 from specklepair.operators import images as I
-from specklepair.plans.common import image_files, images, output_path
+from specklepair.operators.image_reports import descriptor_drift, descriptor_quantiles, \
+    duplicate_images, image_quality_report, late_file_report
+from specklepair.operators.neighbors import approximate_neighbors, nearest_descriptor_neighbors
+from specklepair.plans.common import image_files, images, manifest, output_path
 from specklepair.sources.images import IMAGE_COLUMNS, ingest_images, read_image_table, \
     write_image_table
 
@@ -60,3 +64,38 @@ def basic_descriptors(spark: SparkSession, folder: str) -> DataFrame:
 
 def full_descriptors(spark: SparkSession, folder: str) -> DataFrame:
     return D.full_descriptor(images(spark, folder))
+
+
+def nearest_neighbours(spark: SparkSession, folder: str) -> DataFrame:
+    """Exact five nearest images per image by standardized hybrid descriptor."""
+    return nearest_descriptor_neighbors(D.full_descriptor(images(spark, folder)).checkpoint())
+
+
+def approximate_neighbours(spark: SparkSession, folder: str) -> DataFrame:
+    """Approximate five nearest images per image, from sorted random projections."""
+    return approximate_neighbors(D.full_descriptor(images(spark, folder)).checkpoint())
+
+
+def descriptor_percentiles(spark: SparkSession, folder: str) -> DataFrame:
+    return descriptor_quantiles(D.full_descriptor(images(spark, folder)))
+
+
+def descriptor_shift(spark: SparkSession, folder: str) -> DataFrame:
+    """Distribution shift of each hybrid descriptor position between fit and test images."""
+    return descriptor_drift(D.full_descriptor(images(spark, folder)), manifest(spark, folder))
+
+
+def byte_identical_images(spark: SparkSession, folder: str) -> DataFrame:
+    return duplicate_images(image_files(spark, folder))
+
+
+def arrival_report(spark: SparkSession, folder: str) -> DataFrame:
+    return late_file_report(image_files(spark, folder))
+
+
+def file_quality(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
+    """Profile of every file; unreadable ones are written to a quarantine with their reason."""
+    report = image_quality_report(image_files(spark, folder)).checkpoint()
+    report.where(F.col("status") != "ok").write.mode("overwrite").parquet(
+        output or output_path(spark, "image_quarantine"))
+    return report

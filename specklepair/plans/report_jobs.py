@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from specklepair.operators import compare as C
+from specklepair.operators import graph as G
 from specklepair.operators import manifest as M
 from specklepair.operators import scores as S
 from specklepair.operators.descriptors import pixel_moments
@@ -87,6 +88,15 @@ def validate_manifest(spark: SparkSession, folder: str, output: str | None = Non
     return checked
 
 
+def same_groups(spark: SparkSession, folder: str) -> DataFrame:
+    return G.match_groups(manifest(spark, folder))
+
+
+def transitivity_conflicts(spark: SparkSession, folder: str) -> DataFrame:
+    m = manifest(spark, folder)
+    return G.label_transitivity_conflicts(m, G.match_groups(m))
+
+
 # Score jobs
 
 def threshold_score_labels(spark: SparkSession, folder: str) -> DataFrame:
