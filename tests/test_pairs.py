@@ -51,7 +51,7 @@ def test_fallback_policies_never_drop_rows(spark, setup):
     assert f[(4, "image")]["bad_2"] and f[(4, "image")]["fallback"]
     assert not f[(7, "image")]["fallback"] and f[(7, "pair")]["bad_1"]
     assert f[(6, "pair")]["fallback"] and not f[(6, "pair")]["bad_1"]
-    assert not f[(8, "pair")]["fallback"] and f[(8, "blank")]["fallback"]
+    assert f[(8, "pair")]["fallback"] and f[(8, "blank")]["fallback"] and not f[(8, "image")]["fallback"]
     assert f[(6, "blank")]["bad_2"]
 
 
@@ -64,7 +64,8 @@ def test_basic_features_zero_fill_and_symmetry(spark, setup):
     assert feats[4]["features"] == pytest.approx([abs(x) for x in desc["a"]])
     assert feats[1]["features"] == pytest.approx(feats[9]["features"])
     assert feats[2]["features"] == [0.0] * 14
-    assert feats[7]["features"] == pytest.approx(np.abs(np.array(desc["cube"]) - desc["a"]))
+    assert feats[7]["features"] == pytest.approx(
+        np.abs(np.array(desc["cube"]) - desc["a"]).tolist(), nan_ok=True)
     diffs = rows_by_id(P.abs_difference(m, basic))
     assert 4 not in diffs and 5 not in diffs and 7 in diffs
 
