@@ -34,17 +34,34 @@ HOLDOUT_SHARE = 0.1
 
 
 ROWS_PER_PARTITION = 200_000
+# Relative improvement of the held-out loss below which boosting stops.
+BOOSTED_TOL = 1e-7
 
 
 def sized(data: DataFrame) -> DataFrame:
-    """Repartition training rows to about 200,000 per partition.
-
-    Tree learners run several distributed passes per tree; with few rows, many
-    tiny partitions cost more in task overhead than the passes themselves, and
-    with many rows this keeps every task a bounded slice.
-    """
+    """Repartition training rows: one partition per core, more when each would
+    exceed about 200,000 rows, so every task is a bounded slice."""
     n = data.count()
-    return data.repartition(max(1, -(-n // ROWS_PER_PARTITION)))
+    cores = data.sparkSession.sparkContext.defaultParallelism
+    return data.repartition(max(cores, -(-n // ROWS_PER_PARTITION)))
+
+
+def _heap_mb(spark: SparkSession) -> int:
+    conf = spark.sparkContext.getConf()
+    text = conf.get("spark.executor.memory", None) if not spark.sparkContext.master.startswith(
+        "local") else None
+    text = text or conf.get("spark.driver.memory", "1g")
+    units = {"k": 1 / 1024, "m": 1, "g": 1024, "t": 1024 * 1024}
+    text = text.strip().lower().rstrip("b")
+    return int(float(text[:-1]) * units[text[-1]]) if text[-1] in units else int(text) // 2 ** 20
+
+
+def node_group_mb(spark: SparkSession) -> int:
+    """Split-statistics budget per task: a quarter of the heap shared by the tasks
+    that run at once, between 64 and 1024 MB."""
+    cores = spark.sparkContext.defaultParallelism if spark.sparkContext.master.startswith(
+        "local") else int(spark.sparkContext.getConf().get("spark.executor.cores", "1"))
+    return int(min(1024, max(64, _heap_mb(spark) / (4 * max(1, cores)))))
 
 
 def vector_col(features: Column) -> Column:
@@ -68,7 +85,9 @@ def fit_forest(train: DataFrame, preset: str = "baseline") -> RandomForestClassi
                               F.col("label").cast("double").alias("y")))
     est = RandomForestClassifier(featuresCol="fv", labelCol="y", seed=SEED, maxBins=255,
                                  probabilityCol="prob_forest", rawPredictionCol="raw_forest",
-                                 predictionCol="pred_forest", **FOREST_PRESETS[preset])
+                                 predictionCol="pred_forest", cacheNodeIds=True,
+                                 maxMemoryInMB=node_group_mb(train.sparkSession),
+                                 **FOREST_PRESETS[preset])
     return est.fit(data)
 
 
@@ -126,12 +145,14 @@ def fit_boosted(train_z: DataFrame, rounds: int = BOOSTED_ROUNDS) -> GBTClassifi
     """Gradient-boosted trees on standardized ``z``; early stopping above 10,000 rows.
 
     Above that size 10% of the rows (by row-id hash) are held out and boosting
-    stops when they stop improving.
+    stops at the first round that does not improve their loss.
     """
     data = train_z.select(vector_col(F.col("z")).alias("zv"),
                           F.col("label").cast("double").alias("y"), "row_id")
     params = dict(featuresCol="zv", labelCol="y", maxIter=rounds, stepSize=BOOSTED_STEP,
-                  maxDepth=5, minInstancesPerNode=20, maxBins=255, seed=SEED)
+                  maxDepth=5, minInstancesPerNode=20, maxBins=255, seed=SEED,
+                  validationTol=BOOSTED_TOL, cacheNodeIds=True,
+                  maxMemoryInMB=node_group_mb(train_z.sparkSession))
     data = sized(data)
     if data.count() > EARLY_STOP_ROWS:
         data = data.withColumn("held_out", holdout_flag())

@@ -24,13 +24,18 @@ def _exists(spark: SparkSession, path: str) -> bool:
         return False
 
 
+TABLE_BUCKETS = 16
+
+
 def _upsert_by_bucket(batch: DataFrame, table: str, keys: list[str]) -> None:
     """Replace the rows of ``keys`` in ``table`` with ``batch`` rows, rewriting only the
     touched buckets. ``batch`` holds full values, so applying it twice is harmless."""
     spark = batch.sparkSession
-    batch = batch.withColumn("bucket", bucket_of(F.concat_ws("\u0001", *keys))).checkpoint()
+    batch = batch.withColumn("bucket", bucket_of(F.concat_ws("\u0001", *keys),
+                                                 TABLE_BUCKETS)).persist()
     if not _exists(spark, table):
         batch.write.mode("overwrite").partitionBy("bucket").parquet(table)
+        batch.unpersist()
         return
     buckets = [r["bucket"] for r in batch.select("bucket").distinct().collect()]
     old = spark.read.parquet(table).where(F.col("bucket").isin(buckets))
@@ -38,6 +43,7 @@ def _upsert_by_bucket(batch: DataFrame, table: str, keys: list[str]) -> None:
               .checkpoint())
     (merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("bucket").parquet(table))
+    batch.unpersist()
 
 
 def latest_scores_stream(stream: DataFrame, table: str, checkpoint: str,
