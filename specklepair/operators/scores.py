@@ -333,3 +333,38 @@ def labels_from_latest(manifest: DataFrame, scores: DataFrame, run_id: str,
     s = s.select("row_id", p.alias("_p"))
     test = manifest.where(F.col("split") == "test")
     return test.join(s, "row_id", "left").withColumn("label", threshold(F.col("_p"))).drop("_p")
+
+
+CALIBRATION_BINS = 10
+
+
+def score_calibration(scores: DataFrame, manifest: DataFrame,
+                      bins: int = CALIBRATION_BINS) -> DataFrame:
+    """Reliability table per run on labeled validation rows.
+
+    Probabilities fall into equal-width bins over [0, 1] (1 goes to the top bin);
+    each bin reports its rows, mean probability and observed share of 'same'. A
+    well calibrated run has the two close in every bin. One partially aggregated
+    group-by per (run, bin): the work is a single shuffle of a few rows per task.
+    """
+    rows = validation_scores(scores, manifest, drop_nan=True)
+    b = F.least(F.greatest(F.floor(F.col("prob_original") * bins), F.lit(0)),
+                F.lit(bins - 1)).cast("int")
+    return (rows.withColumn("bin", b)
+                .groupBy("run_id", "bin")
+                .agg(F.count(F.lit(1)).alias("n"),
+                     F.avg("prob_original").alias("mean_probability"),
+                     F.avg(F.col("label").cast("double")).alias("observed_rate"))
+                .select("run_id", "bin", (F.col("bin") / bins).alias("bin_low"),
+                        ((F.col("bin") + 1) / bins).alias("bin_high"), "n",
+                        "mean_probability", "observed_rate"))
+
+
+SCORE_CALIBRATION_SQL = f"""
+WITH {_VALIDATION_ROWS},
+c AS (SELECT run_id, p, label, least(greatest(floor(p * 10), 0), 9)::INT AS bin
+      FROM v WHERE NOT ((p)::VARCHAR ILIKE '%nan%'))
+SELECT run_id, bin, bin / 10 AS bin_low, (bin + 1) / 10 AS bin_high, count(*) AS n,
+       avg(p) AS mean_probability, avg(label::DOUBLE) AS observed_rate
+FROM c GROUP BY run_id, bin
+"""

@@ -131,6 +131,10 @@ def run_threshold_sweep(spark: SparkSession, folder: str) -> DataFrame:
     return S.threshold_sweep(scores(spark, folder), manifest(spark, folder))
 
 
+def run_calibration(spark: SparkSession, folder: str) -> DataFrame:
+    return S.score_calibration(scores(spark, folder), manifest(spark, folder))
+
+
 def view_disagreements(spark: SparkSession, folder: str) -> DataFrame:
     return S.tta_view_disagreement(scores(spark, folder))
 
