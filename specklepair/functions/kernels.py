@@ -25,6 +25,44 @@ def spectrum_stats(img: np.ndarray) -> tuple[float, float]:
     return float(m.mean()), float(m.std())
 
 
+def pixel_moments(values: np.ndarray) -> tuple[float, float, float, float]:
+    """Mean, population std, skewness and excess kurtosis of a flat pixel array.
+
+    Any NaN pixel makes all four NaN; a constant image has NaN skewness and
+    kurtosis (its second central moment is zero).
+    """
+    v = values.astype(np.float64, copy=False)
+    n = v.size
+    if n == 0:
+        return (np.nan,) * 4
+    mean = float(v.mean())
+    d = v - mean
+    d2 = d * d
+    m2 = float(d2.mean())
+    std = float(np.sqrt(m2))
+    lo, hi = float(v.min()), float(v.max())
+    if lo == hi:
+        return mean, 0.0, np.nan, np.nan
+    m3 = float((d2 * d).mean())
+    m4 = float((d2 * d2).mean())
+    return mean, std, m3 / m2 ** 1.5, m4 / (m2 * m2) - 3.0
+
+
+def densities(values: np.ndarray, bins: int) -> np.ndarray:
+    """Density histogram over [0, 255]: count / (in-range count * 255 / bins).
+
+    Pixels outside [0, 255] (and NaN) are ignored; none in range gives NaN in
+    every bin. The bin of v is min(floor(v * bins / 255), bins - 1).
+    """
+    v = values.astype(np.float64, copy=False)
+    ok = v[(v >= 0) & (v <= 255)]
+    if ok.size == 0:
+        return np.full(bins, np.nan)
+    idx = np.minimum(np.floor(ok * bins / 255.0), bins - 1).astype(np.int64)
+    counts = np.bincount(idx, minlength=bins).astype(np.float64)
+    return counts / (ok.size * (255.0 / bins))
+
+
 def patch_bounds(length: int) -> tuple[int, int]:
     """(start, length) of the central 64-wide span of an axis.
 

@@ -1,10 +1,12 @@
 """Per-image descriptors, computed once per image however many pairs use it.
 
-Moments and histograms are one JVM-side aggregate: pixels are exploded and
-collapsed again by a partial aggregate in the same task, so the shuffle carries
-one small row per image and map task, never pixels. The spectrum and texture
-statistics need a 2-D FFT and a co-occurrence matrix, so they run as a narrow
-``mapInArrow`` over whole images with NumPy.
+Moments and histograms on their own are one JVM-side aggregate: pixels are
+exploded and collapsed again by a partial aggregate in the same task, so the
+shuffle carries one small row per image and map task, never pixels. The
+spectrum and texture statistics need a 2-D FFT and a co-occurrence matrix, so
+they run as a narrow ``mapInArrow`` over whole images with NumPy; the full
+descriptor computes its moments and histogram in that same pass, which needs
+no shuffle at all.
 """
 
 from __future__ import annotations
@@ -22,6 +24,7 @@ from specklepair.operators.images import texture_patch
 from specklepair.sources.images import readable, readable_2d
 
 HIST_BINS = (10, 16)
+FULL_WIDTH = 26
 
 
 def _nan(c: Column) -> Column:
@@ -186,12 +189,47 @@ def cooccurrence(images: DataFrame) -> DataFrame:
                          (F.col("count") / F.col("total")).alias("p")))
 
 
+FULL_SCHEMA = T.StructType([
+    T.StructField("image_id", T.StringType()),
+    T.StructField("descriptor", T.ArrayType(T.DoubleType())),
+])
+
+
+def _full_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        ids = batch.column("image_id")
+        hs = batch.column("height").to_numpy(zero_copy_only=False)
+        ws = batch.column("width").to_numpy(zero_copy_only=False)
+        px = batch.column("pixels")
+        out = np.zeros((len(ids), FULL_WIDTH), dtype=np.float64)
+        for i in range(len(ids)):
+            flat = np.asarray(px[i].values.to_numpy(zero_copy_only=False), dtype=np.float64)
+            img = flat.reshape(int(hs[i]), int(ws[i]))
+            out[i, 0:4] = kernels.pixel_moments(flat)
+            out[i, 4:20] = kernels.densities(flat, 16)
+            out[i, 20:22] = kernels.spectrum_stats(img)
+            out[i, 22:26] = kernels.texture_stats(img)
+        desc = pa.FixedSizeListArray.from_arrays(pa.array(out.reshape(-1)), FULL_WIDTH)
+        yield pa.RecordBatch.from_arrays([ids, desc.cast(pa.list_(pa.float64()))],
+                                         names=FULL_SCHEMA.fieldNames())
+
+
 def full_descriptor(images: DataFrame) -> DataFrame:
     """26 values per readable 2-D image.
 
     0-3 moments, 4-19 densities with 16 bins, 20-21 spectrum mean and std,
-    22-25 texture contrast, energy, homogeneity, correlation. Null becomes NaN.
+    22-25 texture contrast, energy, homogeneity, correlation; an undefined
+    statistic is NaN. The image table has one row per image, so all 26 values
+    come from one narrow Arrow map over whole images: no pixel is exploded and
+    nothing is shuffled.
     """
+    return (readable_2d(images).select("image_id", "height", "width", "pixels")
+            .mapInArrow(_full_batches, FULL_SCHEMA))
+
+
+def full_descriptor_by_aggregate(images: DataFrame) -> DataFrame:
+    """The same 26 values with moments and histogram from a JVM-side aggregate
+    over exploded pixels, joined to the Arrow kernels (kept to cross-check)."""
     two_d = readable_2d(images)
     s = pixel_summary(two_d)
     k = image_kernels(two_d)

@@ -110,3 +110,30 @@ def test_spark_patch_and_cooccurrence_agree_with_kernels(spark):
         props.append(((p * (i - j) ** 2).sum(), np.sqrt((p * p).sum()),
                       (p / (1 + (i - j) ** 2)).sum(), (p * (i - mu) * (j - mu)).sum() / var))
     assert np.mean(props, axis=0) == pytest.approx(K.texture_stats(a), rel=1e-9)
+
+
+def _same_descriptors(a, b):
+    assert set(a) == set(b)
+    for k in a:
+        x = np.array(a[k]["descriptor"], dtype=float)
+        y = np.array(b[k]["descriptor"], dtype=float)
+        assert np.array_equal(np.isnan(x), np.isnan(y)), k
+        assert np.allclose(x[~np.isnan(x)], y[~np.isnan(y)], rtol=1e-9, atol=1e-9), k
+
+
+def test_single_pass_full_descriptor_equals_aggregate_path(spark):
+    rng = np.random.default_rng(3)
+    noise = rng.normal(128, 60, (72, 72))
+    imgs = image_rows(spark, {
+        "u8": rng.integers(0, 256, (72, 72)).astype(float), "wide": noise,
+        "const": np.full((16, 16), 37.1), "zero": np.zeros((8, 8)),
+        "nan": np.where(np.eye(9) > 0, np.nan, 5.0), "out": np.full((10, 12), 300.0),
+        "tall": rng.integers(0, 256, (131, 129)).astype(float), "one": np.ones((1, 1)),
+        "bad": "truncated", "flat": np.arange(30.0)})
+    _same_descriptors(by_id(D.full_descriptor(imgs)), by_id(D.full_descriptor_by_aggregate(imgs)))
+
+
+def test_single_pass_full_descriptor_on_dirty_table(spark, data_root):
+    from specklepair.sources.images import ingest_images
+    imgs = ingest_images(spark.read.parquet(f"{data_root}/odd/image_files.parquet")).cache()
+    _same_descriptors(by_id(D.full_descriptor(imgs)), by_id(D.full_descriptor_by_aggregate(imgs)))
