@@ -76,6 +76,16 @@ def attach_both(pairs: DataFrame, per_image: DataFrame, columns: list[str]) -> D
     return attach_side(attach_side(pairs, per_image, 1, columns), per_image, 2, columns)
 
 
+def computed_once(per_image: DataFrame) -> DataFrame:
+    """Materialize a computed per-image table before it feeds both join sides.
+
+    Each side of ``attach_both`` would otherwise recompute it (Spark does not
+    reuse an exchange across the two branches here); the table holds one small
+    row per image, so writing it to the checkpoint folder is cheap.
+    """
+    return per_image.checkpoint()
+
+
 def attach_images(manifest: DataFrame, images: DataFrame) -> DataFrame:
     """Both images of every manifest row, none dropped."""
     info = image_info(images)
@@ -147,7 +157,7 @@ def basic_pair_features(manifest: DataFrame, basic: DataFrame) -> DataFrame:
     A missing or unreadable image counts as 14 zeros, so the row gets the other
     descriptor's absolute values; no row is dropped.
     """
-    pairs = attach_both(with_resolved_ids(manifest), basic, ["descriptor"])
+    pairs = attach_both(with_resolved_ids(manifest), computed_once(basic), ["descriptor"])
     feats = abs_diff(zeros_if_null(F.col("descriptor_1"), BASIC_WIDTH),
                      zeros_if_null(F.col("descriptor_2"), BASIC_WIDTH))
     return pairs.select("row_id", "split", feats.alias("features"), "label")
@@ -155,7 +165,7 @@ def basic_pair_features(manifest: DataFrame, basic: DataFrame) -> DataFrame:
 
 def abs_difference(manifest: DataFrame, basic: DataFrame) -> DataFrame:
     """Per manifest row whose two images both have a baseline descriptor: |d1 - d2|."""
-    pairs = attach_both(with_resolved_ids(manifest), basic, ["descriptor"])
+    pairs = attach_both(with_resolved_ids(manifest), computed_once(basic), ["descriptor"])
     return (pairs.where(F.col("descriptor_1").isNotNull() & F.col("descriptor_2").isNotNull())
                  .select("row_id", abs_diff("descriptor_1", "descriptor_2").alias("diff")))
 
@@ -242,7 +252,7 @@ def full_pair_features(manifest: DataFrame, images: DataFrame, full: DataFrame)
     unequal shapes, or a side under 7) gets 30 zeros and ``is_fallback``.
     """
     st = canonical_pair(pair_status(manifest, images))
-    st = attach_both(st, full, ["descriptor"])
+    st = attach_both(st, computed_once(full), ["descriptor"])
     measures = pixel_pair_measures(st.select("image_a", "image_b"), images)
     st = st.join(measures, ["image_a", "image_b"], "left")
     fallback = ~comparable(MIN_SSIM_SIDE) | F.col("descriptor_1").isNull() \

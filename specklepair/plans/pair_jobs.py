@@ -38,8 +38,8 @@ def full_features(spark: SparkSession, folder: str) -> DataFrame:
 def cosine_distances(spark: SparkSession, folder: str) -> DataFrame:
     """Cosine distance of the two full descriptors; 0 when the pair falls back."""
     imgs = images(spark, folder)
-    st = P.attach_both(P.pair_status(manifest(spark, folder), imgs), full_descriptor(imgs),
-                       ["descriptor"])
+    st = P.attach_both(P.pair_status(manifest(spark, folder), imgs),
+                       P.computed_once(full_descriptor(imgs)), ["descriptor"])
     ok = P.comparable() & F.col("descriptor_1").isNotNull() & F.col("descriptor_2").isNotNull()
     value = P.cosine(F.col("descriptor_1"), F.col("descriptor_2"))
     return st.select("row_id", F.when(F.coalesce(ok, F.lit(False)), value)
