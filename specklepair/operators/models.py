@@ -145,13 +145,15 @@ def fit_boosted(train_z: DataFrame, rounds: int = BOOSTED_ROUNDS) -> GBTClassifi
     """Gradient-boosted trees on standardized ``z``; early stopping above 10,000 rows.
 
     Above that size 10% of the rows (by row-id hash) are held out and boosting
-    stops at the first round that does not improve their loss.
+    stops at the first round that does not improve their loss. Trees are only
+    five levels deep, so rows are routed through the current tree directly:
+    a node-id cache (kept for the deep forest) costs more than it saves here.
     """
     data = train_z.select(vector_col(F.col("z")).alias("zv"),
                           F.col("label").cast("double").alias("y"), "row_id")
     params = dict(featuresCol="zv", labelCol="y", maxIter=rounds, stepSize=BOOSTED_STEP,
                   maxDepth=5, minInstancesPerNode=20, maxBins=255, seed=SEED,
-                  validationTol=BOOSTED_TOL, cacheNodeIds=True,
+                  validationTol=BOOSTED_TOL, cacheNodeIds=False,
                   maxMemoryInMB=node_group_mb(train_z.sparkSession))
     data = sized(data)
     if data.count() > EARLY_STOP_ROWS:
