@@ -47,10 +47,23 @@ def distance(a: Column, b: Column) -> Column:
                               F.lit(0.0), lambda s, v: s + v))
 
 
+SALTS = 16
+
+
 def _top_k(pairs: DataFrame, k: int) -> DataFrame:
-    """Best k neighbours per image by (distance, neighbor_id): a per-image group limit."""
-    w = Window.partitionBy("image_id").orderBy("distance", "neighbor_id")
-    return (pairs.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= k)
+    """Best k neighbours per image by (distance, neighbor_id): a per-image group limit.
+
+    Candidates of one image are first cut to k within each of 16 salt groups (a
+    hash of the neighbour), so an image with very many candidates is ranked in
+    pieces across tasks; the final rank sees at most 16 * k rows per image.
+    """
+    order = ["distance", "neighbor_id"]
+    salted = pairs.withColumn("_salt", F.pmod(F.xxhash64("neighbor_id"), F.lit(SALTS)))
+    first = (salted.withColumn("_r", F.row_number().over(
+        Window.partitionBy("image_id", "_salt").orderBy(*order)))
+        .where(F.col("_r") <= k).drop("_r", "_salt"))
+    w = Window.partitionBy("image_id").orderBy(*order)
+    return (first.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= k)
                  .select("image_id", F.col("rank").cast("int"), "neighbor_id", "distance"))
 
 

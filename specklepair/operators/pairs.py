@@ -79,16 +79,17 @@ def attach_both(pairs: DataFrame, per_image: DataFrame, columns: list[str]) -> D
 def computed_once(per_image: DataFrame) -> DataFrame:
     """Materialize a computed per-image table before it feeds both join sides.
 
-    Each side of ``attach_both`` would otherwise recompute it (Spark does not
-    reuse an exchange across the two branches here); the table holds one small
-    row per image, so writing it to the checkpoint folder is cheap.
+    Each side of ``attach_both`` would otherwise recompute it, decoding the
+    images again (Spark does not reuse an exchange across the two branches
+    here); the table holds one small row per image, so writing it to the
+    checkpoint folder is cheap.
     """
     return per_image.checkpoint()
 
 
 def attach_images(manifest: DataFrame, images: DataFrame) -> DataFrame:
     """Both images of every manifest row, none dropped."""
-    info = image_info(images)
+    info = computed_once(image_info(images))
     out = attach_both(with_resolved_ids(manifest), info, ["path", "height", "width", "readable"])
     return out.select(
         "row_id", "image_id_1", "image_id_2", "path_1", "path_2",
@@ -99,7 +100,8 @@ def attach_images(manifest: DataFrame, images: DataFrame) -> DataFrame:
 
 def pair_status(manifest: DataFrame, images: DataFrame) -> DataFrame:
     """Manifest rows with both sides' readability and shape (for the fallback rules)."""
-    info = image_info(images).select("image_id", "height", "width", "readable", "is_2d")
+    info = computed_once(
+        image_info(images).select("image_id", "height", "width", "readable", "is_2d"))
     out = attach_both(with_resolved_ids(manifest), info, ["height", "width", "readable", "is_2d"])
     for s in (1, 2):
         out = (out.withColumn(f"readable_{s}", F.coalesce(f"readable_{s}", F.lit(False)))

@@ -7,7 +7,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from specklepair.session import work_path
-from specklepair.sources.images import ingest_images
+from specklepair.sources.images import current_files, decode_files
 from specklepair.sources.manifest import read_pairs
 from specklepair.sources.tables import load_table
 
@@ -21,8 +21,15 @@ def image_files(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def images(spark: SparkSession, folder: str) -> DataFrame:
-    """The decoded image table, checkpointed so every branch of a job reuses one decode."""
-    return ingest_images(image_files(spark, folder)).checkpoint()
+    """The image table of a data folder.
+
+    The newest file per image id is chosen once and checkpointed as raw bytes,
+    about the size of the files themselves; every branch that reads the table
+    decodes it again in a narrow Arrow map. Checkpointing decoded pixels instead
+    would write and re-read up to eight times the bytes (uint8 widened to
+    doubles), which costs more than the decode.
+    """
+    return decode_files(current_files(image_files(spark, folder)).checkpoint())
 
 
 def output_path(spark: SparkSession, name: str) -> str:

@@ -1,10 +1,10 @@
 """Hybrid matcher and the model jobs around it.
 
-Plan: image table (decoded once, checkpointed) -> full descriptor per image
-(moments and histogram aggregate, spectrum and texture in an Arrow map) -> pixel
-measures per distinct comparable image pair -> 30 features per manifest row
-(checkpointed: the forest, the scaler and the boosted trees each read it) ->
-forest and boosted trees -> soft vote -> submission in manifest order.
+Plan: image table (newest file per id, checkpointed as raw bytes) -> full
+descriptor per image (one narrow Arrow map, checkpointed) -> pixel measures per
+distinct comparable image pair -> 30 features per manifest row (checkpointed:
+the forest, the scaler and the boosted trees each read it) -> forest and boosted
+trees -> soft vote -> submission in manifest order.
 """
 
 from __future__ import annotations
