@@ -266,3 +266,41 @@ def full_pair_features(manifest: DataFrame, images: DataFrame, full: DataFrame)
     return st.select("row_id", "split", "label", fb.alias("is_fallback"),
                      F.when(fb, F.array_repeat(F.lit(0.0), FULL_WIDTH + 4))
                       .otherwise(feats).alias("features"))
+
+
+FALLBACK_REASONS = ("missing", "unreadable", "not_2d", "unequal_shapes", "too_small")
+
+
+def fallback_reasons(manifest: DataFrame, images: DataFrame) -> DataFrame:
+    """Per split: rows, rows that fall back under each policy, and why.
+
+    A row's reason is the first that applies, in the order missing image,
+    unreadable file, not 2-D, unequal shapes, a side under 7; the reason counts
+    add up to the rows of the ``pair`` policy that fall back. One partially
+    aggregated group-by over the manifest, after two joins to a small per-image
+    table.
+    """
+    info = computed_once(image_info(images).select(
+        "image_id", "height", "width", "readable", "is_2d", F.lit(True).alias("present")))
+    st = attach_both(with_resolved_ids(manifest), info,
+                     ["height", "width", "readable", "is_2d", "present"])
+    for s in (1, 2):
+        for c in ("readable", "is_2d", "present"):
+            st = st.withColumn(f"{c}_{s}", F.coalesce(f"{c}_{s}", F.lit(False)))
+
+    def either(c: str) -> Column:
+        return ~F.col(f"{c}_1") | ~F.col(f"{c}_2")
+
+    reason = (F.when(either("present"), "missing")
+              .when(either("readable"), "unreadable")
+              .when(either("is_2d"), "not_2d")
+              .when((F.col("height_1") != F.col("height_2"))
+                    | (F.col("width_1") != F.col("width_2")), "unequal_shapes")
+              .when(F.least("height_1", "width_1") < MIN_SSIM_SIDE, "too_small"))
+    flags = {p: fallback_flags(p)[2] for p in POLICIES}
+    return (st.select("split", reason.alias("reason"),
+                      *[F.coalesce(flags[p], F.lit(True)).alias(f"fb_{p}") for p in POLICIES])
+              .groupBy("split")
+              .agg(F.count(F.lit(1)).alias("rows"),
+                   *[F.count_if(f"fb_{p}").alias(f"{p}_fallbacks") for p in POLICIES],
+                   *[F.count_if(F.col("reason") == r).alias(r) for r in FALLBACK_REASONS]))

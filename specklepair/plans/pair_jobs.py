@@ -22,6 +22,10 @@ def fallback_policies(spark: SparkSession, folder: str) -> DataFrame:
     return P.fill_unreadable(manifest(spark, folder), images(spark, folder))
 
 
+def fallback_report(spark: SparkSession, folder: str) -> DataFrame:
+    return P.fallback_reasons(manifest(spark, folder), images(spark, folder))
+
+
 def basic_differences(spark: SparkSession, folder: str) -> DataFrame:
     return P.abs_difference(manifest(spark, folder), basic_descriptor(images(spark, folder)))
 

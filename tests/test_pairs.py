@@ -91,3 +91,38 @@ def test_attach_images_keeps_missing(spark, setup):
     assert a[4]["path_2"] is None and a[4]["readable_2"] is False
     assert a[5]["readable_2"] is False and a[5]["path_2"] is not None
     assert a[7]["height_1"] is None and a[7]["readable_1"] is True
+
+
+def test_fallback_reasons_match_a_row_by_row_count(spark, setup):
+    m, imgs = setup
+    info = {r["image_id"]: r for r in imgs.collect()}
+
+    def reason(a, b):
+        a, b = (x[:-4] if x.endswith(".npy") else x for x in (a, b))
+        if a not in info or b not in info:
+            return "missing"
+        ra, rb = info[a], info[b]
+        if ra["error"] or rb["error"]:
+            return "unreadable"
+        if ra["height"] is None or rb["height"] is None:
+            return "not_2d"
+        if (ra["height"], ra["width"]) != (rb["height"], rb["width"]):
+            return "unequal_shapes"
+        if min(ra["height"], ra["width"]) < 7:
+            return "too_small"
+        return None
+
+    want = {}
+    for r in m.collect():
+        w = want.setdefault(r["split"], {k: 0 for k in P.FALLBACK_REASONS + ("rows",)})
+        w["rows"] += 1
+        why = reason(r["id_noise_1"], r["id_noise_2"])
+        if why:
+            w[why] += 1
+    got = {r["split"]: r for r in P.fallback_reasons(m, imgs).collect()}
+    assert set(got) == set(want)
+    for split, w in want.items():
+        g = got[split]
+        assert {k: g[k] for k in w} == w
+        assert g["pair_fallbacks"] == sum(w[k] for k in P.FALLBACK_REASONS)
+        assert g["image_fallbacks"] == w["missing"] + w["unreadable"]
