@@ -368,3 +368,62 @@ SELECT run_id, bin, bin / 10 AS bin_low, (bin + 1) / 10 AS bin_high, count(*) AS
        avg(p) AS mean_probability, avg(label::DOUBLE) AS observed_rate
 FROM c GROUP BY run_id, bin
 """
+
+
+def _average_ranks(rows: DataFrame, value: str, name: str) -> DataFrame:
+    """Add ``name``: the 1-based rank of ``value`` within its ``pair``, ties sharing
+    their average rank. Ranks come from counts per distinct value and a
+    distributed prefix sum, so no pair is sorted in one task."""
+    per_value = rows.groupBy("pair", value).agg(F.count(F.lit(1)).alias("_c"))
+    ranked = sums_before(per_value, "pair", value, ["_c"]).select(
+        "pair", value, (F.col("_c_before") + (F.col("_c") + 1) / 2.0).alias(name))
+    return rows.join(ranked, ["pair", value])
+
+
+def _pearson(x: str, y: str) -> Column:
+    n, sx, sy = F.count(F.lit(1)), F.sum(x), F.sum(y)
+    cov = n * F.sum(F.col(x) * F.col(y)) - sx * sy
+    var_x = n * F.sum(F.col(x) * F.col(x)) - sx * sx
+    var_y = n * F.sum(F.col(y) * F.col(y)) - sy * sy
+    return F.try_divide(cov, F.sqrt(var_x * var_y))
+
+
+def run_score_correlation(scores: DataFrame) -> DataFrame:
+    """Per pair of scoring runs: rows both scored (newest, non-NaN probability),
+    Pearson correlation of their probabilities and Spearman correlation of their
+    ranks (ties averaged). Runs that rank rows alike gain little from averaging.
+
+    Rows are paired by an equi-join on row_id, so a row yields one pair per two
+    runs that scored it; no run is gathered into one task.
+    """
+    s = latest_scores(scores).where(~F.isnan("prob_original")).select(
+        "run_id", "row_id", F.col("prob_original").alias("p"))
+    a = s.select(F.col("run_id").alias("run_a"), "row_id", F.col("p").alias("p_a"))
+    b = s.select(F.col("run_id").alias("run_b"), "row_id", F.col("p").alias("p_b"))
+    both = (a.join(b, "row_id").where(F.col("run_a") < F.col("run_b"))
+             .withColumn("pair", F.concat_ws("\u0001", "run_a", "run_b")))
+    ranked = _average_ranks(_average_ranks(both, "p_a", "r_a"), "p_b", "r_b")
+    return ranked.groupBy("run_a", "run_b").agg(
+        F.count(F.lit(1)).alias("n"), _pearson("p_a", "p_b").alias("pearson"),
+        _pearson("r_a", "r_b").alias("spearman"))
+
+
+RUN_SCORE_CORRELATION_SQL = """
+WITH s AS (
+  SELECT run_id, row_id, p FROM (
+    SELECT run_id, row_id, arg_max_null(prob_original, scored_at) AS p
+    FROM model_scores GROUP BY run_id, row_id)
+  WHERE NOT (p::VARCHAR ILIKE '%nan%')),
+b AS (
+  SELECT x.run_id AS run_a, y.run_id AS run_b, x.p AS p_a, y.p AS p_b
+  FROM s x JOIN s y ON x.row_id = y.row_id AND x.run_id < y.run_id),
+r AS (
+  SELECT run_a, run_b, p_a, p_b,
+         rank() OVER (PARTITION BY run_a, run_b ORDER BY p_a)
+           + (count(*) OVER (PARTITION BY run_a, run_b, p_a) - 1) / 2.0 AS r_a,
+         rank() OVER (PARTITION BY run_a, run_b ORDER BY p_b)
+           + (count(*) OVER (PARTITION BY run_a, run_b, p_b) - 1) / 2.0 AS r_b
+  FROM b)
+SELECT run_a, run_b, count(*) AS n, corr(p_a, p_b) AS pearson, corr(r_a, r_b) AS spearman
+FROM r GROUP BY run_a, run_b
+"""

@@ -135,6 +135,10 @@ def run_calibration(spark: SparkSession, folder: str) -> DataFrame:
     return S.score_calibration(scores(spark, folder), manifest(spark, folder))
 
 
+def run_correlations(spark: SparkSession, folder: str) -> DataFrame:
+    return S.run_score_correlation(scores(spark, folder))
+
+
 def view_disagreements(spark: SparkSession, folder: str) -> DataFrame:
     return S.tta_view_disagreement(scores(spark, folder))
 
