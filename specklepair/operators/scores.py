@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from specklepair.functions.ids import threshold
+from specklepair.functions.ids import resolve_id, threshold, unordered
 from specklepair.functions.ordering import positions, sums_before
 
 VIEWS = ("prob_original", "prob_hflip", "prob_vflip")
@@ -427,3 +427,47 @@ r AS (
 SELECT run_a, run_b, count(*) AS n, corr(p_a, p_b) AS pearson, corr(r_a, r_b) AS spearman
 FROM r GROUP BY run_a, run_b
 """
+
+
+def _pair_keys(manifest: DataFrame) -> DataFrame:
+    lo, hi = unordered(resolve_id(F.col("id_noise_1")), resolve_id(F.col("id_noise_2")))
+    return manifest.select("row_id", "split", lo.alias("image_a"), hi.alias("image_b"))
+
+
+def image_pair_reuse(manifest: DataFrame, scores: DataFrame) -> DataFrame:
+    """Per split and scoring run: manifest rows whose unordered image pair that run
+    has already scored on some row, and their share of the split.
+
+    A refresh then scores only the rest. Scored pairs are reduced to one row per
+    (run, pair) before they meet the manifest, so a pair repeated in many rows is
+    joined once per run; the per-split totals are a separate partial aggregate.
+    Splits and runs with no covered row do not appear.
+    """
+    keys = _pair_keys(manifest)
+    scored = (scores.select("run_id", "row_id").distinct()
+              .join(keys.select("row_id", "image_a", "image_b"), "row_id")
+              .select("run_id", "image_a", "image_b").distinct())
+    covered = (keys.join(scored, ["image_a", "image_b"])
+               .groupBy("split", "run_id").agg(F.count(F.lit(1)).alias("covered")))
+    totals = keys.groupBy("split").agg(F.count(F.lit(1)).alias("rows"))
+    return (covered.join(totals, "split")
+            .select("split", "run_id", "rows", "covered",
+                    (F.col("covered") / F.col("rows")).alias("share")))
+
+
+IMAGE_PAIR_REUSE_SQL = """
+WITH k AS (
+  SELECT row_id, split,
+         least(regexp_replace(id_noise_1, '\\.npy$', ''), regexp_replace(id_noise_2, '\\.npy$', '')) AS a,
+         greatest(regexp_replace(id_noise_1, '\\.npy$', ''), regexp_replace(id_noise_2, '\\.npy$', '')) AS b
+  FROM pair_manifest),
+scored AS (
+  SELECT DISTINCT s.run_id, k.a, k.b
+  FROM (SELECT DISTINCT run_id, row_id FROM model_scores) s JOIN k USING (row_id)),
+c AS (
+  SELECT k.split, scored.run_id, count(*) AS covered
+  FROM k JOIN scored ON k.a = scored.a AND k.b = scored.b GROUP BY k.split, scored.run_id),
+t AS (SELECT split, count(*) AS rows FROM k GROUP BY split)
+SELECT c.split, c.run_id, t.rows, c.covered, c.covered / t.rows AS share
+FROM c JOIN t USING (split)
+"""

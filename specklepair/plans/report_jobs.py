@@ -139,6 +139,10 @@ def run_correlations(spark: SparkSession, folder: str) -> DataFrame:
     return S.run_score_correlation(scores(spark, folder))
 
 
+def pair_reuse(spark: SparkSession, folder: str) -> DataFrame:
+    return S.image_pair_reuse(manifest(spark, folder), scores(spark, folder))
+
+
 def view_disagreements(spark: SparkSession, folder: str) -> DataFrame:
     return S.tta_view_disagreement(scores(spark, folder))
 
