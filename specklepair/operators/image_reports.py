@@ -147,3 +147,34 @@ def descriptor_drift(desc: DataFrame, manifest: DataFrame) -> DataFrame:
     return stats.select(F.col("position").cast("int"), "mean_fit", "std_fit", "mean_test",
                         "std_test", F.when(pooled != 0, (F.col("mean_test") - F.col("mean_fit"))
                                            / pooled).alias("smd"))
+
+
+# Robust z-score: |x - median| / (1.4826 * MAD), the scale that matches a normal std.
+MAD_SCALE = 1.4826
+OUTLIER_Z = 6.0
+
+
+def descriptor_outliers(desc: DataFrame, threshold: float = OUTLIER_Z,
+                        accuracy: int = 10_000) -> DataFrame:
+    """Images with a descriptor position far from that position's median.
+
+    Per position, the median and the median absolute deviation (MAD) come from
+    distributed approximate percentiles (exact while a position has fewer than
+    ``accuracy`` values); positions whose MAD is 0 are skipped. An image is an
+    outlier when its largest robust z-score exceeds ``threshold``; the row names
+    that position. Such images are often corrupt files or a different kind of
+    source, and are worth a look before they enter a fit.
+    """
+    cells = (desc.select("image_id", F.posexplode("descriptor").alias("position", "x"))
+                 .where(~F.isnan("x")))
+    med = cells.groupBy("position").agg(F.percentile_approx("x", 0.5, accuracy).alias("med"))
+    # one row per descriptor position, so the broadcast is bounded by the descriptor width
+    dev = cells.join(F.broadcast(med), "position").withColumn(
+        "d", F.abs(F.col("x") - F.col("med")))
+    mad = dev.groupBy("position").agg(F.percentile_approx("d", 0.5, accuracy).alias("mad"))
+    z = (dev.join(F.broadcast(mad.where(F.col("mad") > 0)), "position")
+            .select("image_id", "position", (F.col("d") / (F.col("mad") * MAD_SCALE)).alias("z")))
+    worst = z.groupBy("image_id").agg(F.max_by(F.struct("position", "z"), F.col("z")).alias("w"))
+    return (worst.where(F.col("w.z") > threshold)
+                 .select("image_id", F.col("w.position").cast("int").alias("position"),
+                         F.col("w.z").alias("robust_z")))

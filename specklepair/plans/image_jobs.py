@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from specklepair.operators import descriptors as D
 from specklepair.operators import images as I
-from specklepair.operators.image_reports import descriptor_drift, descriptor_quantiles, \
-    duplicate_images, image_quality_report, late_file_report
+from specklepair.operators.image_reports import descriptor_drift, descriptor_outliers, \
+    descriptor_quantiles, duplicate_images, image_quality_report, late_file_report
 from specklepair.operators.neighbors import approximate_neighbors, nearest_descriptor_neighbors
 from specklepair.plans.common import image_files, images, manifest, output_path
 from specklepair.sources.images import IMAGE_COLUMNS, ingest_images, read_image_table, \
@@ -80,6 +80,10 @@ def descriptor_percentiles(spark: SparkSession, folder: str) -> DataFrame:
     return descriptor_quantiles(D.full_descriptor(images(spark, folder)))
 
 
+def descriptor_outlier_images(spark: SparkSession, folder: str) -> DataFrame:
+    return descriptor_outliers(D.full_descriptor(images(spark, folder)))
+
+
 def descriptor_shift(spark: SparkSession, folder: str) -> DataFrame:
     """Distribution shift of each hybrid descriptor position between fit and test images."""
     return descriptor_drift(D.full_descriptor(images(spark, folder)), manifest(spark, folder))
