@@ -241,3 +241,41 @@ def feature_importance(model, names: list[str] | None = None) -> list[tuple[int,
     names = names or [f"f{k}" for k in range(len(imp))]
     ranked = sorted(range(len(imp)), key=lambda k: (-imp[k], k))
     return [(k, names[k], float(imp[k])) for k in ranked]
+
+
+def fold_of(k: int, seed: int = SEED) -> Column:
+    """Fold number 0..k-1 of a row, from a hash of its row id (any partitioning)."""
+    return F.pmod(F.xxhash64(F.col("row_id"), F.lit(seed)), F.lit(k)).cast("int")
+
+
+def out_of_fold_probability(labeled: DataFrame, preset: str = "baseline", folds: int = 5,
+                            seed: int = SEED) -> DataFrame:
+    """``p_forest`` of every labeled row from a forest that did not see it.
+
+    Rows are split into folds by a hash of row_id; each fold is scored by a
+    forest fitted on the other folds. The input is checkpointed so every fit
+    reads the same rows.
+    """
+    rows = labeled.withColumn("fold", fold_of(folds, seed)).checkpoint()
+    scored = None
+    for k in range(folds):
+        model = fit_forest(rows.where(F.col("fold") != k), preset)
+        part = forest_probability(model, rows.where(F.col("fold") == k))
+        scored = part if scored is None else scored.unionByName(part)
+    return scored
+
+
+def label_review_candidates(labeled: DataFrame, preset: str = "baseline", folds: int = 5,
+                            min_confidence: float = 0.3) -> DataFrame:
+    """Labeled rows whose label disagrees with a confident out-of-fold forest.
+
+    confidence = |p - 0.5| * 2; a row is a candidate when the forest's side of
+    0.5 differs from the label and confidence is at least ``min_confidence``.
+    Repeated rows stay separate (they are separate manifest lines).
+    """
+    p = F.col("p_forest")
+    scored = out_of_fold_probability(labeled, preset, folds)
+    conf = F.abs(p - F.lit(0.5)) * 2.0
+    return (scored.where(~F.isnan(p) & (threshold(p) != F.col("label")) & (conf >= min_confidence))
+                  .select("row_id", "split", "label", p.alias("probability"),
+                          conf.alias("confidence")))

@@ -67,3 +67,18 @@ def test_missing_model_stops_the_job(spark, tmp_path):
 def test_pair_head_loss_falls(spark, sf):
     hist = [r["loss"] for r in siamese.head_loss_history(spark, sf).orderBy("iteration").collect()]
     assert hist[-1] <= hist[0] and hist[-1] < np.log(2)
+
+
+def test_label_review_flags_flipped_labels(spark):
+    from specklepair.operators import models as Mo
+    rng = np.random.default_rng(11)
+    rows = []
+    for i in range(200):
+        y = i % 2
+        feats = [float(x) for x in rng.normal(3.0 * y, 0.5, 14)]
+        rows.append((i + 1, "train", feats, y))
+    flipped = {17, 88, 151}
+    rows = [(r, s, f, 1 - y if r in flipped else y) for r, s, f, y in rows]
+    df = spark.createDataFrame(rows, "row_id long, split string, features array<double>, label int")
+    got = {r["row_id"] for r in Mo.label_review_candidates(df, min_confidence=0.3).collect()}
+    assert got == flipped
