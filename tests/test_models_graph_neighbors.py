@@ -82,3 +82,22 @@ def test_label_review_flags_flipped_labels(spark):
     df = spark.createDataFrame(rows, "row_id long, split string, features array<double>, label int")
     got = {r["row_id"] for r in Mo.label_review_candidates(df, min_confidence=0.3).collect()}
     assert got == flipped
+
+
+def test_approximate_neighbours_recall_and_distance_bound(spark, sf):
+    from collections import defaultdict
+
+    from specklepair.operators.descriptors import full_descriptor
+    from specklepair.sources.images import ingest_images
+    imgs = ingest_images(spark.read.parquet(f"{sf}/image_files.parquet"))
+    desc = full_descriptor(imgs).checkpoint()
+    exact, approx = defaultdict(dict), defaultdict(dict)
+    for r in nearest_descriptor_neighbors(desc).collect():
+        exact[r["image_id"]][r["neighbor_id"]] = r["distance"]
+    for r in approximate_neighbors(desc).collect():
+        approx[r["image_id"]][r["neighbor_id"]] = r["distance"]
+    recall = [len(set(approx[i]) & set(e)) / len(e) for i, e in exact.items()]
+    assert sum(recall) / len(recall) >= 0.8
+    for i, found in approx.items():
+        assert len(found) <= 5
+        assert all(d <= 1.5 * max(exact[i].values()) + 1e-9 for d in found.values())
