@@ -6,7 +6,9 @@ probability under the two. Keys of log-weight plus Gumbel noise are drawn, and t
 are kept: a sample without replacement that follows the target.
 
 An n-gram counts once for each document, so a long document has no more say than a short
-one. Copies would still dominate rare n-grams, so a document counts only by its share in
+one. Two hash tables are kept, and of an n-gram's two ratios the one nearer to zero holds: a
+rare word that meets a telling one in the first table hardly does so in the second as well.
+Copies would still dominate rare n-grams, so a document counts only by its share in
 the group of documents with the same smallest n-gram hash, which copies and near copies
 have in common. Buckets whose counts under the two models differ no more than chance
 explains say nothing about a document.
@@ -27,38 +29,52 @@ from specklepair.llm.common import documents, falls_before, prefix_cuts, saved,
     to_position, uniform
 from specklepair.sources.tables import load_table
 
+#: Buckets of each of the two hash tables.
 BUCKETS = 2 ** 17
 GROUPS = 2 ** 20
 #: Good documents that the target model is fitted on at most, chosen by a hash of the id.
 TARGET_DOCUMENTS = 20_000
 #: Least likelihood-ratio statistic, and least log-ratio, for a bucket to count.
-SIGNIFICANT, CLEAR = 16.0, 0.7
+SIGNIFICANT, CLEAR = 12.0, 0.7
 TEMPERATURE = 0.1
+RUN = 8
 TOKEN = re.compile(r"[^\W_]+|[^\w\s]+|_+")
 
 
 def ngram_hashes(text: str | None) -> tuple[np.ndarray, int]:
-    """(distinct buckets of a text's n-grams, number of the group of texts like it).
+    """(buckets of a text's distinct n-grams in both tables, number of the group of texts like it).
 
     N-grams are tokens and pairs of neighbouring tokens. Tokens are runs of letters and
-    digits, or of signs, in lower case; one that repeats the token before it becomes ``=``,
-    so that repetition itself is an n-gram.
+    digits, or of signs, in lower case; one that repeats either of the two before it becomes
+    ``=``, and ``RUN`` of these in a row are one more n-gram, so that repetition itself counts. The second table's buckets follow the first's.
     """
     tokens = TOKEN.findall((text or "").lower())
     if not tokens:
-        return np.zeros(0, np.int64), 0
+        return np.zeros((2, 0), np.int64), 0
     codes = np.fromiter((zlib.crc32(t.encode("utf-8", "surrogatepass")) for t in tokens),
                         np.uint64, len(tokens))
-    codes[np.flatnonzero(codes[1:] == codes[:-1]) + 1] = zlib.crc32(b"=")
+    again = np.zeros(len(codes), bool)
+    again[1:] |= codes[1:] == codes[:-1]
+    again[2:] |= codes[2:] == codes[:-2]
+    codes[again] = zlib.crc32(b"=")
+    if len(codes) >= RUN and np.convolve(again, np.ones(RUN), "valid").max() == RUN:
+        codes = np.append(codes, np.uint64(zlib.crc32(b"=" * RUN)))
     single = np.unique(codes) * np.uint64(0xD6E8FEB86659FD93)
     pairs = np.unique(codes[:-1] * np.uint64(0x9E3779B97F4A7C15) +
                       codes[1:] * np.uint64(0xC2B2AE3D27D4EB4F))
     lowest = (pairs if len(pairs) else single)[:2]
     group = int(np.bitwise_xor.reduce(lowest * np.array([1, 3][:len(lowest)], np.uint64)) >> np.uint64(8))
-    buckets = np.unique((np.concatenate([single, pairs]) >> np.uint64(40)) % np.uint64(BUCKETS))
+    grams = np.concatenate([single, pairs])
+    buckets = np.stack([grams >> np.uint64(47), (grams >> np.uint64(30)) % np.uint64(BUCKETS) + np.uint64(BUCKETS)])
     return buckets.astype(np.int64), group % GROUPS
 
 
+def log_weight(ratios: np.ndarray, buckets: np.ndarray) -> float:
+    """Sum over n-grams of the log-ratio nearer to zero of their two buckets."""
+    first, second = ratios[buckets]
+    return float(np.where(np.abs(first) < np.abs(second), first, second).sum())
+
+
 def _groups(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     for batch in batches:
         yield pd.DataFrame({"number": [ngram_hashes(t)[1] for t in batch["text"]]}, dtype="int32")
@@ -66,15 +82,12 @@ def _groups(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
 
 def _counts(group_sizes):
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        sums, share = np.zeros((2, BUCKETS + 1)), 1 / np.maximum(group_sizes.value, 1)
+        sums, share = np.zeros((2, 2 * BUCKETS + 1)), 1 / np.maximum(group_sizes.value, 1)
         for batch in batches:
             for text, good in zip(batch["text"], batch["good"]):
                 buckets, group = ngram_hashes(text)
-                sums[0, buckets] += share[group]
-                sums[0, BUCKETS] += share[group]
-                if good:
-                    sums[1, buckets] += share[group]
-                    sums[1, BUCKETS] += share[group]
+                sums[:1 + good, buckets.ravel()] += share[group]
+                sums[:1 + good, -1] += share[group]
         used = np.flatnonzero(sums[0])
         yield pd.DataFrame({"bucket": used.astype("int32"), "raw": sums[0, used], "target": sums[1, used]})
     return run
@@ -85,7 +98,7 @@ def _scores(ratios):
         table = ratios.value
         for batch in batches:
             yield pd.DataFrame({"doc_id": batch["doc_id"].astype("Int64"), "text_hash": batch["text_hash"],
-                                "log_weight": [float(table[ngram_hashes(t)[0]].sum()) for t in batch["text"]]})
+                                "log_weight": [log_weight(table, ngram_hashes(t)[0]) for t in batch["text"]]})
     return run
 
 
@@ -119,7 +132,7 @@ def fit_ratios(docs: DataFrame, good_ids: DataFrame) -> np.ndarray:
     counts = (marked.select("text", F.coalesce("good", F.lit(False)).alias("good"))
               .mapInPandas(_counts(spark.sparkContext.broadcast(sizes)), "bucket int, raw double, target double")
               .groupBy("bucket").agg(F.sum("raw").alias("raw"), F.sum("target").alias("target")).toArrow())
-    table = np.zeros((2, BUCKETS + 1))
+    table = np.zeros((2, 2 * BUCKETS + 1))
     for i, name in enumerate(("raw", "target")):
         table[i, counts["bucket"].to_numpy()] = counts[name].to_numpy()
     return log_ratios(*table)
