@@ -38,7 +38,7 @@ def small_side(frame: DataFrame, rows: int = BROADCAST_ROWS) -> DataFrame:
 
 def split_words(text: Column, separators: str) -> Column:
     """Non-empty pieces of ``text`` between ``separators``; null text has none."""
-    return F.filter(F.split(F.coalesce(text, F.lit("")), separators), lambda w: w != "")
+    return F.array_remove(F.split(F.coalesce(text, F.lit("")), separators), "")
 
 
 def lower_ascii(text: Column) -> Column:

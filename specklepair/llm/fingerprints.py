@@ -19,10 +19,6 @@ INNER = 2
 KEPT = 64
 
 
-def word_hashes(text: Column) -> Column:
-    return F.transform(split_words(text, SPACES), lambda w: F.hash(w))
-
-
 def inner_hashes(words: Column) -> Column:
     """Hash of every inner run; the last places hold shorter ones, as no run starts there."""
     return F.transform(words, lambda w, i: F.hash(w, *[F.get(words, i + j) for j in range(1, INNER)]))
@@ -38,7 +34,7 @@ def syncmers(inner: Column) -> Column:
         least = F.least(h, *rest)
         return F.when((i < runs) & ((h == least) | (rest[-1] == least)), F.hash(h, *rest))
 
-    return F.when(runs > 0, F.filter(F.transform(inner, chosen), lambda x: x.isNotNull())) \
+    return F.when(runs > 0, F.array_compact(F.transform(inner, chosen))) \
         .otherwise(F.when(F.size(inner) > 0, F.array(F.hash(inner)))
                    .otherwise(F.array().cast("array<int>")))
 
@@ -54,7 +50,7 @@ def with_fingerprint(docs, text: str, name: str):
     Equal texts have equal fingerprints; null, empty and blank texts have an empty one.
     Each step is a column of its own, so that none is computed twice.
     """
-    steps = (("_words", lambda: word_hashes(F.col(text))), ("_inner", lambda: inner_hashes(F.col("_words"))),
+    steps = (("_words", lambda: split_words(F.col(text), SPACES)), ("_inner", lambda: inner_hashes(F.col("_words"))),
              ("_chosen", lambda: syncmers(F.col("_inner"))), (name, lambda: sketch(F.col("_chosen"))))
     for column, make in steps:
         docs = docs.withColumn(column, make())

@@ -16,8 +16,6 @@ explains say nothing about a document.
 
 from __future__ import annotations
 
-import re
-import zlib
 from collections.abc import Iterator
 
 import numpy as np
@@ -38,46 +36,81 @@ TARGET_DOCUMENTS = 20_000
 SIGNIFICANT, CLEAR = 12.0, 0.7
 TEMPERATURE = 0.1
 RUN = 8
-TOKEN = re.compile(r"[^\W_]+|[^\w\s]+|_+")
-
-
-def ngram_hashes(text: str | None) -> tuple[np.ndarray, int]:
-    """(buckets of a text's distinct n-grams in both tables, number of the group of texts like it).
-
-    N-grams are tokens and pairs of neighbouring tokens. Tokens are runs of letters and
-    digits, or of signs, in lower case; one that repeats either of the two before it becomes
-    ``=``, and ``RUN`` of these in a row are one more n-gram, so that repetition itself counts. The second table's buckets follow the first's.
+#: Kind of each byte of a text: 0 space, 1 letter, digit or part of a longer character, 2 sign.
+KINDS = np.array([0 if c <= 32 or c == 127 else 1 if c >= 128 or chr(c).isalnum() else 2
+                  for c in range(256)], np.uint8)
+_DRAWN = np.random.default_rng(20240229)
+#: Random numbers that hash a token: one for each pair of neighbouring bytes, and for its last byte.
+PAIRS = _DRAWN.integers(0, 2 ** 64, 2 ** 16, np.uint64)
+LAST = _DRAWN.integers(0, 2 ** 64, 2 ** 8, np.uint64)
+REPEAT, LONG_REPEAT = np.uint64(61), np.uint64(61 * 61)
+
+
+def token_hashes(text: str | None) -> np.ndarray:
+    """Hashes of the tokens of a text, in order: runs of letters and digits, or of signs, with A-Z
+    in lower case."""
+    codes = np.frombuffer((text or "").encode("utf-8", "surrogatepass").lower(), np.uint8)
+    if not len(codes):
+        return np.zeros(0, np.uint64)
+    kinds = KINDS[codes]
+    ends = np.append(np.flatnonzero(kinds[1:] != kinds[:-1]), len(codes) - 1)
+    wide = codes.astype(np.uint16)
+    wide[:-1] = (wide[:-1] << np.uint16(8)) | wide[1:]
+    drawn = PAIRS[wide]
+    drawn[ends] = LAST[codes[ends]]
+    starts = np.append(0, ends[:-1] + 1)
+    sums = np.add.reduceat(drawn, starts)
+    return (sums ^ (sums >> np.uint64(29)))[kinds[starts] > 0]
+
+
+def ngrams(text: str | None) -> tuple[np.ndarray, np.ndarray]:
+    """Hashes of a text's tokens, and of its pairs of neighbouring tokens.
+
+    A token that repeats either of the two before it becomes a mark of repetition, and ``RUN``
+    of these in a row are one more token, so that repetition itself counts.
     """
-    tokens = TOKEN.findall((text or "").lower())
-    if not tokens:
-        return np.zeros((2, 0), np.int64), 0
-    codes = np.fromiter((zlib.crc32(t.encode("utf-8", "surrogatepass")) for t in tokens),
-                        np.uint64, len(tokens))
+    codes = token_hashes(text)
     again = np.zeros(len(codes), bool)
     again[1:] |= codes[1:] == codes[:-1]
     again[2:] |= codes[2:] == codes[:-2]
-    codes[again] = zlib.crc32(b"=")
-    if len(codes) >= RUN and np.convolve(again, np.ones(RUN), "valid").max() == RUN:
-        codes = np.append(codes, np.uint64(zlib.crc32(b"=" * RUN)))
-    single = np.unique(codes) * np.uint64(0xD6E8FEB86659FD93)
-    pairs = np.unique(codes[:-1] * np.uint64(0x9E3779B97F4A7C15) +
-                      codes[1:] * np.uint64(0xC2B2AE3D27D4EB4F))
-    lowest = (pairs if len(pairs) else single)[:2]
-    group = int(np.bitwise_xor.reduce(lowest * np.array([1, 3][:len(lowest)], np.uint64)) >> np.uint64(8))
-    grams = np.concatenate([single, pairs])
-    buckets = np.stack([grams >> np.uint64(47), (grams >> np.uint64(30)) % np.uint64(BUCKETS) + np.uint64(BUCKETS)])
-    return buckets.astype(np.int64), group % GROUPS
-
-
-def log_weight(ratios: np.ndarray, buckets: np.ndarray) -> float:
-    """Sum over n-grams of the log-ratio nearer to zero of their two buckets."""
-    first, second = ratios[buckets]
+    if again.any():
+        codes[again] = REPEAT
+        stops = np.concatenate([[-1], np.flatnonzero(~again), [len(codes)]])
+        if (stops[1:] - stops[:-1]).max() > RUN:
+            codes = np.append(codes, LONG_REPEAT)
+    pairs = codes[:-1] * np.uint64(0x9E3779B97F4A7C15) + codes[1:] * np.uint64(0xC2B2AE3D27D4EB4F)
+    return codes * np.uint64(0xD6E8FEB86659FD93), pairs
+
+
+def group_number(single: np.ndarray, pairs: np.ndarray) -> int:
+    """A number that copies and near copies share: a hash of the smallest pair hashes."""
+    grams = pairs if len(pairs) else single
+    lowest = np.unique(np.partition(grams, 8)[:8] if len(grams) > 8 else grams)[:2]
+    return int(lowest.sum() >> np.uint64(8)) % GROUPS
+
+
+def buckets(grams: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Places of n-grams in both hash tables; the second's follow the first's."""
+    return ((grams >> np.uint64(47)).astype(np.int64),
+            ((grams >> np.uint64(30)) % np.uint64(BUCKETS)).astype(np.int64) + BUCKETS)
+
+
+def distinct(values: np.ndarray) -> np.ndarray:
+    ordered = np.sort(values)
+    return ordered[np.append(True, ordered[1:] != ordered[:-1])] if len(ordered) else ordered
+
+
+def log_weight(ratios: np.ndarray, text: str | None) -> float:
+    """Sum over distinct n-grams of the log-ratio nearer to zero of their two buckets."""
+    grams = np.concatenate(ngrams(text))
+    telling = grams[ratios[(grams >> np.uint64(47)).astype(np.int64)] != 0]
+    first, second = (ratios[b] for b in buckets(distinct(telling)))
     return float(np.where(np.abs(first) < np.abs(second), first, second).sum())
 
 
 def _groups(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     for batch in batches:
-        yield pd.DataFrame({"number": [ngram_hashes(t)[1] for t in batch["text"]]}, dtype="int32")
+        yield pd.DataFrame({"number": [group_number(*ngrams(t)) for t in batch["text"]]}, dtype="int32")
 
 
 def _counts(group_sizes):
@@ -85,9 +118,13 @@ def _counts(group_sizes):
         sums, share = np.zeros((2, 2 * BUCKETS + 1)), 1 / np.maximum(group_sizes.value, 1)
         for batch in batches:
             for text, good in zip(batch["text"], batch["good"]):
-                buckets, group = ngram_hashes(text)
-                sums[:1 + good, buckets.ravel()] += share[group]
-                sums[:1 + good, -1] += share[group]
+                single, pairs = ngrams(text)
+                part = share[group_number(single, pairs)]
+                for places in buckets(distinct(np.concatenate([single, pairs]))):
+                    # places that two n-grams share count once
+                    for row in range(1 + good):
+                        sums[row, places] += part
+                sums[:1 + good, -1] += part
         used = np.flatnonzero(sums[0])
         yield pd.DataFrame({"bucket": used.astype("int32"), "raw": sums[0, used], "target": sums[1, used]})
     return run
@@ -98,7 +135,7 @@ def _scores(ratios):
         table = ratios.value
         for batch in batches:
             yield pd.DataFrame({"doc_id": batch["doc_id"].astype("Int64"), "text_hash": batch["text_hash"],
-                                "log_weight": [log_weight(table, ngram_hashes(t)[0]) for t in batch["text"]]})
+                                "log_weight": [log_weight(table, t) for t in batch["text"]]})
     return run
 
 
