@@ -80,8 +80,7 @@ def gray_levels(values: np.ndarray) -> np.ndarray:
     """Truncate toward zero, then wrap into 0..255; NaN and infinities give 0."""
     out = np.zeros(values.shape, dtype=np.int64)
     ok = np.isfinite(values)
-    t = np.trunc(np.clip(values[ok], -1e15, 1e15)).astype(np.int64)
-    out[ok] = np.mod(t, LEVELS)
+    out[ok] = np.mod(np.trunc(values[ok].astype(np.float64)), LEVELS)
     return out
 
 

@@ -16,7 +16,6 @@ from pyspark.sql import functions as F
 from specklepair.functions.ids import resolve_id
 
 LABELED_SPLITS = ("train", "validation")
-MAX_ROUNDS = 64
 
 
 def labeled_rows(manifest: DataFrame) -> DataFrame:
@@ -35,7 +34,7 @@ def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
             .unionByName(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
             .where(F.col("src") != F.col("dst")).distinct().checkpoint())
     labels = nodes.select("node", F.col("node").alias("comp")).distinct().checkpoint()
-    for _ in range(MAX_ROUNDS):
+    while True:
         offered = (both.join(labels.withColumnRenamed("node", "src"), "src")
                    .select(F.col("dst").alias("node"), "comp"))
         step = (labels.unionByName(offered).groupBy("node").agg(F.min("comp").alias("comp")))
@@ -47,8 +46,7 @@ def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
                    .where(F.col("comp") != F.col("old")).limit(1).count())
         labels = jumped
         if changed == 0:
-            break
-    return labels
+            return labels
 
 
 def match_groups(manifest: DataFrame) -> DataFrame:

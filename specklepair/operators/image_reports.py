@@ -25,7 +25,10 @@ def _delay_seconds() -> F.Column:
 def late_file_report(image_files: DataFrame) -> DataFrame:
     """Per UTC arrival day: files, .npy files, files late by over a day, largest delay."""
     delay = _delay_seconds()
-    return (image_files.select(F.to_date(F.col("arrived_at")).alias("day"), "path",
+    # from the instant, so that the session's time zone plays no part
+    days = F.floor(F.unix_micros("arrived_at") / (DAY_SECONDS * 1_000_000)).cast("int")
+    day = F.date_add(F.lit("1970-01-01").cast("date"), days)
+    return (image_files.select(day.alias("day"), "path",
                                delay.alias("delay_us"))
             .groupBy("day").agg(
                 F.count(F.lit(1)).alias("files"),

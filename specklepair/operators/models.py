@@ -29,21 +29,22 @@ FOREST_PRESETS = {
 }
 BOOSTED_ROUNDS = 500
 BOOSTED_STEP = 0.05
-EARLY_STOP_ROWS = 10_000
-HOLDOUT_SHARE = 0.1
-
 
 ROWS_PER_PARTITION = 200_000
+LEAST_PARTITIONS = 16
 # Relative improvement of the held-out loss below which boosting stops.
 BOOSTED_TOL = 1e-7
 
 
 def sized(data: DataFrame) -> DataFrame:
-    """Repartition training rows: one partition per core, more when each would
-    exceed about 200,000 rows, so every task is a bounded slice."""
-    n = data.count()
-    cores = data.sparkSession.sparkContext.defaultParallelism
-    return data.repartition(max(cores, -(-n // ROWS_PER_PARTITION)))
+    """Training rows in an order that depends on the rows alone.
+
+    MLlib draws its samples by partition and row order, so rows are dealt by their values and
+    sorted, into as many partitions as their number asks for. The same rows then give the
+    same model on any cluster and however they arrive.
+    """
+    parts = max(LEAST_PARTITIONS, -(-data.count() // ROWS_PER_PARTITION))
+    return data.repartition(parts, *data.columns).sortWithinPartitions(*data.columns)
 
 
 def _heap_mb(spark: SparkSession) -> int:
@@ -81,8 +82,8 @@ def training_rows(features: DataFrame, splits=("train", "validation")) -> DataFr
 
 def fit_forest(train: DataFrame, preset: str = "baseline") -> RandomForestClassificationModel:
     """Random forest on ``features`` and ``label`` (seed 42)."""
-    data = sized(train.select(vector_col(F.col("features")).alias("fv"),
-                              F.col("label").cast("double").alias("y")))
+    data = sized(train.select("features", "label")).select(
+        vector_col(F.col("features")).alias("fv"), F.col("label").cast("double").alias("y"))
     est = RandomForestClassifier(featuresCol="fv", labelCol="y", seed=SEED, maxBins=255,
                                  probabilityCol="prob_forest", rawPredictionCol="raw_forest",
                                  predictionCol="pred_forest", cacheNodeIds=True,
@@ -142,24 +143,21 @@ def holdout_flag() -> Column:
 
 
 def fit_boosted(train_z: DataFrame, rounds: int = BOOSTED_ROUNDS) -> GBTClassificationModel:
-    """Gradient-boosted trees on standardized ``z``; early stopping above 10,000 rows.
+    """Gradient-boosted trees on standardized ``z`` with early stopping.
 
-    Above that size 10% of the rows (by row-id hash) are held out and boosting
-    stops at the first round that does not improve their loss. Trees are only
+    A tenth of the rows (by row-id hash) is held out, and boosting stops at the first
+    round that does not improve their loss. Trees are only
     five levels deep, so rows are routed through the current tree directly:
     a node-id cache (kept for the deep forest) costs more than it saves here.
     """
-    data = train_z.select(vector_col(F.col("z")).alias("zv"),
-                          F.col("label").cast("double").alias("y"), "row_id")
+    data = sized(train_z.select("z", "label", "row_id")).select(
+        vector_col(F.col("z")).alias("zv"), F.col("label").cast("double").alias("y"),
+        holdout_flag().alias("held_out"))
     params = dict(featuresCol="zv", labelCol="y", maxIter=rounds, stepSize=BOOSTED_STEP,
                   maxDepth=5, minInstancesPerNode=20, maxBins=255, seed=SEED,
                   validationTol=BOOSTED_TOL, cacheNodeIds=False,
                   maxMemoryInMB=node_group_mb(train_z.sparkSession))
-    data = sized(data)
-    if data.count() > EARLY_STOP_ROWS:
-        data = data.withColumn("held_out", holdout_flag())
-        params["validationIndicatorCol"] = "held_out"
-    est = GBTClassifier(**params)
+    est = GBTClassifier(validationIndicatorCol="held_out", **params)
     est.setProbabilityCol("prob_boosted").setRawPredictionCol("raw_boosted") \
        .setPredictionCol("pred_boosted")
     return est.fit(data)

@@ -23,13 +23,10 @@ def image_files(spark: SparkSession, folder: str) -> DataFrame:
 def images(spark: SparkSession, folder: str) -> DataFrame:
     """The image table of a data folder.
 
-    The newest file per image id is chosen once and checkpointed as raw bytes,
-    about the size of the files themselves; every branch that reads the table
-    decodes it again in a narrow Arrow map. Checkpointing decoded pixels instead
-    would write and re-read up to eight times the bytes (uint8 widened to
-    doubles), which costs more than the decode.
+    It is not stored: every branch that reads it decodes the listed files again in a narrow
+    Arrow map, which costs no more than reading a copy would.
     """
-    return decode_files(current_files(image_files(spark, folder)).checkpoint())
+    return decode_files(current_files(image_files(spark, folder)))
 
 
 def output_path(spark: SparkSession, name: str) -> str:

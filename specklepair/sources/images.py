@@ -41,11 +41,6 @@ DECODED_SCHEMA = T.StructType([
 IMAGE_COLUMNS = ["image_id", "path", "height", "width", "pixels", "error", "versions"]
 
 
-def file_name(path: Column) -> Column:
-    """Text after the last '/' of a path or URI, kept as written."""
-    return F.regexp_extract(path, r"([^/]*)$", 1)
-
-
 def is_npy(path: Column) -> Column:
     """Case-sensitive '.npy' suffix: 'x.NPY' or 'x.npy ' name no image."""
     return path.endswith(".npy")
@@ -56,23 +51,34 @@ def image_id_of(path: Column) -> Column:
     return F.when(is_npy(path), F.regexp_extract(path, r"([^/]*)\.npy$", 1))
 
 
-def newest_first() -> list[Column]:
-    """Recency order of files of one id: modification time, arrival, then path."""
-    return [F.col("modification_time"), F.col("arrived_at"), F.col("path")]
+#: Ids with several files up to which they are broadcast to the file listing.
+BROADCAST_IDS = 1_000_000
 
 
 def current_files(image_files: DataFrame) -> DataFrame:
-    """One row per image id: its newest ``.npy`` file and how many versions exist."""
-    npy = (image_files
-           .where(is_npy(F.col("path")))
-           .select(image_id_of(F.col("path")).alias("image_id"),
-                   "path", "modification_time", "arrived_at", "content"))
+    """One row per image id: its newest ``.npy`` file and how many versions exist.
+
+    The newest file is found from paths and times alone, for ids that have several rows.
+    File content is only filtered: it passes no sort, and no shuffle either while the ids
+    with several rows are few enough to broadcast.
+    """
+    npy = image_files.where(is_npy(F.col("path"))).withColumn("image_id", image_id_of(F.col("path")))
     order = F.struct("modification_time", "arrived_at", "path")
-    newest = F.max_by(F.struct("path", "modification_time", "arrived_at", "content"), order)
-    return (npy.groupBy("image_id")
-               .agg(newest.alias("f"), F.count(F.lit(1)).cast("int").alias("versions"))
-               .select("image_id", "f.path", "f.modification_time", "f.arrived_at",
-                       "versions", "f.content"))
+    several = (npy.groupBy("image_id", order.alias("file")).agg(F.count(F.lit(1)).alias("same"))
+               .groupBy("image_id").agg(F.max(F.struct("file", "same")).alias("newest"),
+                                        F.sum("same").cast("int").alias("versions"))
+               .where("versions > 1").checkpoint())
+    few = several.count() <= BROADCAST_IDS
+    files = npy.join(F.broadcast(several) if few else several, "image_id", "left")
+    chosen = files.where(F.col("versions").isNull() | (order == F.col("newest.file"))).select(
+        "image_id", "path", "modification_time", "arrived_at",
+        F.coalesce("versions", F.lit(1)).alias("versions"), "content", "newest")
+    if several.where("newest.same > 1").isEmpty():
+        return chosen.drop("newest")
+    # a listing that names the newest file twice: one of the equal rows stays
+    repeated = F.coalesce(F.col("newest.same") > 1, F.lit(False))
+    return (chosen.where(~repeated).unionByName(chosen.where(repeated).dropDuplicates(["image_id"]))
+            .drop("newest"))
 
 
 def _decode_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

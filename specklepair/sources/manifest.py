@@ -50,7 +50,7 @@ def with_row_index(df: DataFrame, name: str, start: int = 1) -> DataFrame:
                   Window.orderBy("_file", "_block")
                         .rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)))
               .drop("_n"))
-    return (tagged.join(F.broadcast(splits), ["_file", "_block"])
+    return (tagged.join(splits, ["_file", "_block"])
                   .withColumn(name, (F.col("_offset") + F.col("_mid") - F.col("_first")
                                      + F.lit(start)).cast("long"))
                   .drop("_file", "_block", "_mid", "_first", "_offset"))

@@ -6,6 +6,7 @@ that a restart from the checkpoint completes without loss or double counting.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -17,11 +18,14 @@ HOUR = "1 hour"
 
 
 def _exists(spark: SparkSession, path: str) -> bool:
+    """Whether there is a table at ``path``; any other error than a missing path is raised."""
     try:
-        spark.read.parquet(path).limit(0).collect()
+        spark.read.parquet(path)
         return True
-    except Exception:
-        return False
+    except AnalysisException as error:
+        if error.getCondition() in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
+            return False
+        raise
 
 
 TABLE_BUCKETS = 16
