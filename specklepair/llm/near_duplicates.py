@@ -63,7 +63,9 @@ def _links(left: np.ndarray, right: np.ndarray, radius: int, same: bool) -> list
     links = []
     rows = max(1, 2 ** 20 // len(right))
     for at in range(0, len(left), rows):
-        near = np.bitwise_count(left[at:at + rows, None] ^ right[None, :]) <= radius
+        # unsigned, as NumPy counts the bits of a signed number's absolute value
+        apart = (left[at:at + rows, None] ^ right[None, :]).view(np.uint64)
+        near = np.bitwise_count(apart) <= radius
         if same:
             near[np.arange(len(near)), np.arange(at, at + len(near))] = False
         for i in np.flatnonzero(near.any(axis=1)):
