@@ -20,13 +20,15 @@ def image_files(spark: SparkSession, folder: str) -> DataFrame:
     return load_table(spark, folder, "image_files")
 
 
-def images(spark: SparkSession, folder: str) -> DataFrame:
+def images(spark: SparkSession, folder: str, spread: bool = False) -> DataFrame:
     """The image table of a data folder.
 
     It is not stored: every branch that reads it decodes the listed files again in a narrow
-    Arrow map, which costs no more than reading a copy would.
+    Arrow map, which costs no more than reading a copy would. ``spread`` deals the files out
+    evenly first: for work on each image that costs far more than moving its bytes.
     """
-    return decode_files(current_files(image_files(spark, folder)))
+    files = current_files(image_files(spark, folder))
+    return decode_files(files.repartition("image_id") if spread else files)
 
 
 def output_path(spark: SparkSession, name: str) -> str:
