@@ -13,17 +13,20 @@ size; a split then passes between pieces.
 
 from __future__ import annotations
 
-from functools import reduce
+from collections.abc import Callable
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, Row, SparkSession, Window
 from pyspark.sql import functions as F
 
-from specklepair.llm.common import documents, falls_before, prefix_cuts, saved
+from specklepair.llm.common import documents, saved
 
 DIMENSIONS = ("by_source", "by_lang", "by_length")
 TEXT = ("text_hash", "text_crc32", "size")
 PIECES = 100
 SLOT_ROWS = 50_000
+#: Values that order units with equal coordinates.
+TIE_BITS = 16
+TIES = 2 ** TIE_BITS
 
 
 def _measured(docs: DataFrame) -> DataFrame:
@@ -55,54 +58,78 @@ def _units(rows: DataFrame, shards: int) -> tuple[DataFrame, DataFrame]:
     return cut.select("doc_id", *TEXT, "piece"), units
 
 
-def _position(dimension: Column) -> Column:
-    """Order along a dimension; equal coordinates are ordered by text, then piece."""
-    return (F.shiftleft(dimension.cast("long"), 32)
-            .bitwiseOR(F.shiftleft(F.xxhash64(*TEXT).bitwiseAND(F.lit(2 ** 20 - 1)), 12))
-            .bitwiseOR(F.col("piece").bitwiseAND(F.lit(2 ** 12 - 1))))
+def _position(dimension: str) -> Column:
+    """Order along a dimension; units with equal coordinates are ordered by a hash of their
+    text, pieces of one text one after the other."""
+    tie = F.pmod(F.pmod(F.xxhash64(*TEXT), F.lit(TIES)) + F.col("piece"), F.lit(TIES))
+    return F.shiftleft(F.col(dimension).cast("long"), TIE_BITS) + tie
 
 
-def _pick(cases: list[tuple[Column, Column]], default: Column) -> Column:
-    return reduce(lambda rest, case: F.when(case[0], case[1]).otherwise(rest), cases, default)
+def _by_node(values: dict[int, float], kind: str) -> Column:
+    """The value of each row's node, from a table of one entry for each node."""
+    return F.create_map(*[F.lit(x) for entry in values.items() for x in entry])[F.col("node")].cast(kind)
+
+
+def _medians(rows: DataFrame, targets: dict[int, float]) -> dict[int, int]:
+    """For each node, the position below which its weights come closest to its target.
+
+    ``rows``: node, position, weight. The first pass adds weights up by coordinate, the second
+    those of the coordinate that the target falls into by tie value: sums are distributed, and
+    one row for each node reaches the driver.
+    """
+    order = Window.partitionBy("node").orderBy("value")
+    found: dict[int, Row] = {}
+    for value in (F.shiftright("position", TIE_BITS), F.col("position")):
+        before = {n: found[n]["below"] if found else 0 for n in targets}
+        held = rows.where(F.shiftright("position", TIE_BITS) == _by_node(
+            {n: r["value"] for n, r in found.items()}, "long")) if found else rows
+        sums = held.groupBy("node", value.alias("value")).agg(F.sum("weight").alias("at"))
+        steps = sums.withColumn("below", _by_node(before, "long") +
+                                F.sum("at").over(order) - F.col("at"))
+        found = {r["node"]: r["cut"] for r in steps.where(F.col("below") <= _by_node(targets, "double"))
+                 .groupBy("node").agg(F.max(F.struct("value", "below", "at")).alias("cut")).collect()}
+    # the units at the cut go left if that comes closer to the target
+    return {n: r["value"] + (r["below"] + r["at"] - targets[n] <= targets[n] - r["below"])
+            for n, r in found.items()}
 
 
 def kd_leaves(units: DataFrame, shards: int) -> DataFrame:
     """``units`` with column shard: the leaf of the k-d tree that each belongs to.
 
-    A node that stands for n shards gives half of them, rounded down, to its left side,
-    with that share of its bytes. The driver holds one row for each node.
+    A node is named by its first shard. One that stands for n shards gives half of them,
+    rounded down, to its left side, with that share of its bytes. The driver holds the tree,
+    two numbers for each node; a unit finds its leaf from its own columns.
     """
-    units = units.withColumn("shard", F.lit(0))
-    leaves = {0: shards}
+    tree: dict[tuple[int, int], tuple[str, int]] = {}
+
+    def descend(leaf: Callable[[int, int], Column], first: int = 0, n: int = shards) -> Column:
+        if (first, n) not in tree:
+            return leaf(first, n)
+        dimension, cut = tree[first, n]
+        return F.when(_position(dimension) < cut, descend(leaf, first, n // 2)) \
+            .otherwise(descend(leaf, first + n // 2, n - n // 2))
+
     whole: dict[str, int] = {}
-    while max(leaves.values()) > 1:
-        ranges = units.groupBy("shard").agg(
+    level = {0: shards} if shards > 1 else {}
+    while level:
+        ranges = units.withColumn("node", descend(lambda first, n: F.lit(first))).groupBy("node").agg(
             F.sum("weight").alias("weight"),
             *[(F.max(d) - F.min(d)).alias(d) for d in DIMENSIONS]).collect()
         whole = whole or {d: max(1, ranges[0][d]) if ranges else 1 for d in DIMENSIONS}
-        split = [r for r in ranges if leaves[r["shard"]] > 1]
+        split = {r["node"]: r for r in ranges if r["node"] in level}
         if not split:
             break
-        node = F.col("shard")
-        widest = {r["shard"]: max(DIMENSIONS, key=lambda d: r[d] / whole[d]) for r in split}
-        target = {r["shard"]: r["weight"] * (leaves[r["shard"]] // 2) / leaves[r["shard"]]
-                  for r in split}
-        placed = units.withColumn("position", _pick(
-            [(node == s, _position(F.col(d))) for s, d in widest.items()],
-            F.lit(None).cast("long")))
-        rows = placed.where("position is not null").withColumnRenamed("shard", "part")
-        targets = rows.groupBy("part").agg(F.lit(1)).select("part", _pick(
-            [(F.col("part") == s, F.lit(t)) for s, t in target.items()], F.lit(0.0)).alias("target"))
-        right = node
-        for c in prefix_cuts(rows.select("part", "position", "weight"), targets).collect():
-            s = c["part"]
-            left = falls_before(F.lit(c["cut"]), F.lit(c["before"]), F.lit(c["at"]),
-                                F.lit(target[s]), F.col("position"))
-            right = F.when((node == s) & ~left, s + leaves[s] // 2).otherwise(right)
-        units = saved(placed.withColumn("shard", right).drop("position"))
-        leaves = {k: v for s, n in leaves.items()
-                  for k, v in (((s, n // 2), (s + n // 2, n - n // 2)) if n > 1 else ((s, n),))}
-    return units
+        widest = {s: max(DIMENSIONS, key=lambda d: r[d] / whole[d]) for s, r in split.items()}
+        targets = {s: r["weight"] * (level[s] // 2) / level[s] for s, r in split.items()}
+        placed = units.select("weight", descend(
+            lambda first, n: F.struct(F.lit(first).alias("node"),
+                                      _position(widest[first]).alias("position"))
+            if first in split else F.lit(None)).alias("at")).where("at is not null")
+        cuts = _medians(placed.select("at.*", "weight"), targets)
+        tree |= {(s, level[s]): (widest[s], cuts[s]) for s in split}
+        level = {first: n for s in split for first, n in
+                 ((s, level[s] // 2), (s + level[s] // 2, level[s] - level[s] // 2)) if n > 1}
+    return units.withColumn("shard", descend(lambda first, n: F.lit(first)))
 
 
 def _slots(rows: DataFrame) -> DataFrame:
