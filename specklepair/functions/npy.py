@@ -52,7 +52,7 @@ def _descr_text(raw: bytes) -> str | None:
 def decode_npy(raw: bytes | None) -> Decoded:
     """Decode one payload to flat row-major float64 pixels.
 
-    Unreadable: empty, bad magic or header, object or other non-numeric dtype,
+    Unreadable: empty, an array without elements, bad magic or header, object or other non-numeric dtype,
     or a data size that differs from what the header's shape needs.
     """
     if raw is None or len(raw) == 0:
@@ -69,6 +69,8 @@ def decode_npy(raw: bytes | None) -> Decoded:
     if dtype.kind not in NUMERIC_KINDS:
         return Decoded(None, tuple(shape), descr, f"unsupported dtype {descr}")
     count = int(np.prod(shape, dtype=np.int64)) if len(shape) else 1
+    if count == 0:
+        return Decoded(None, tuple(shape), descr, "no pixels")
     need = count * dtype.itemsize
     offset = buf.tell()
     have = len(raw) - offset

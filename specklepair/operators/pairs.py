@@ -238,9 +238,8 @@ def canonical_pair(manifest: DataFrame) -> DataFrame:
 
 def pixel_measures(manifest: DataFrame, images: DataFrame) -> DataFrame:
     """Per manifest row: ssim, mae, rmse, or 0 when the pair cannot be compared."""
-    m = canonical_pair(manifest)
-    keys = m.select("image_a", "image_b")
-    measures = pixel_pair_measures(keys, images)
+    m = canonical_pair(pair_status(manifest, images))
+    measures = pixel_pair_measures(m.where(comparable()).select("image_a", "image_b"), images)
     out = m.join(measures, ["image_a", "image_b"], "left")
     return out.select("row_id", *[F.coalesce(c, F.lit(0.0)).alias(c)
                                   for c in ("ssim", "mae", "rmse")])
@@ -255,7 +254,8 @@ def full_pair_features(manifest: DataFrame, images: DataFrame, full: DataFrame)
     """
     st = canonical_pair(pair_status(manifest, images))
     st = attach_both(st, computed_once(full), ["descriptor"])
-    measures = pixel_pair_measures(st.select("image_a", "image_b"), images)
+    # pairs that cannot be compared leave before any pixels are joined
+    measures = pixel_pair_measures(st.where(comparable()).select("image_a", "image_b"), images)
     st = st.join(measures, ["image_a", "image_b"], "left")
     fallback = ~comparable(MIN_SSIM_SIDE) | F.col("descriptor_1").isNull() \
         | F.col("descriptor_2").isNull() | F.col("ssim").isNull()

@@ -65,10 +65,17 @@ def run_hybrid_matcher(spark: SparkSession, folder: str, output: str | None = No
     return preds
 
 
-def predict_test_pairs(spark: SparkSession, folder: str) -> DataFrame:
-    """Labels of every test row from an ensemble fitted on train and validation."""
+def predict_test_pairs(spark: SparkSession, folder: str, model_path: str | None = None) -> DataFrame:
+    """Labels of every test row from a saved ensemble.
+
+    ``model_path`` names one that the hybrid matcher saved; without it, one is fitted on train
+    and validation rows, as the matcher does, and saved first.
+    """
     feats = features_for(spark, folder)
-    ensemble = fit_ensemble(feats)
+    if model_path is None:
+        model_path = output_path(spark, "hybrid_model")
+        fit_ensemble(feats).save(model_path)
+    ensemble = models.HybridEnsemble.load(spark, model_path)
     return (ensemble.probability(feats.where(F.col("split") == "test"))
             .select("row_id", F.col("label_pred").alias("label")))
 

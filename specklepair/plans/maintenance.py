@@ -18,34 +18,42 @@ DESCRIPTOR_COLUMNS = ["image_id", "path", "basic", "full"]
 
 
 def describe(images: DataFrame) -> DataFrame:
-    """image_id, path, basic (any readable rank) and full (2-D only, else null)."""
+    """image_id, path, basic (null when unreadable) and full (null unless 2-D)."""
     basic = basic_descriptor(images).withColumnRenamed("descriptor", "basic")
     full = full_descriptor(images).withColumnRenamed("descriptor", "full")
-    paths = images.select("image_id", "path")
-    return basic.join(full, "image_id", "left").join(paths, "image_id").select(
-        *DESCRIPTOR_COLUMNS)
+    return (images.select("image_id", "path").join(basic, "image_id", "left")
+            .join(full, "image_id", "left").select(*DESCRIPTOR_COLUMNS))
 
 
 def build_descriptor_store(spark: SparkSession, image_root: str, root: str) -> None:
-    images = store.read_images(spark, image_root).checkpoint()
-    (describe(images).withColumn("bucket", store.bucket_of(F.col("image_id")))
+    """Descriptors of every image in the image store."""
+    (describe(store.read_images(spark, image_root))
+     .withColumn("bucket", store.bucket_of(F.col("image_id")))
      .write.mode("overwrite").partitionBy("bucket").parquet(root))
 
 
-def refresh_descriptors(spark: SparkSession, image_root: str, root: str,
-                        changed: DataFrame) -> int:
-    """Recompute descriptors of ``changed`` image ids; returns how many were recomputed."""
-    ids = changed.select("image_id").distinct().checkpoint()
-    n = ids.count()
+def refresh_descriptors(spark: SparkSession, image_root: str, root: str) -> int:
+    """Recompute the descriptors of images whose current file is not the one described.
+
+    Stale images are found by comparing paths with the image store, so a refresh also makes
+    up for one that was missed or stopped. Returns how many were recomputed. An image whose
+    new file is unreadable keeps a row without descriptors: no bucket ever becomes empty,
+    which an overwrite by bucket could not express.
+    """
+    images = store.read_images(spark, image_root)
+    held = spark.read.parquet(root)
+    stale = (images.select("image_id", "path")
+             .join(held.select("image_id", "path"), ["image_id", "path"], "left_anti")
+             .select("image_id").checkpoint())
+    n = stale.count()
     if n == 0:
         return 0
-    buckets = [r["b"] for r in ids.select(store.bucket_of(F.col("image_id")).alias("b"))
+    # at most one number for each bucket
+    buckets = [r["b"] for r in stale.select(store.bucket_of(F.col("image_id")).alias("b"))
                .distinct().collect()]
-    images = (store.read_images(spark, image_root).join(ids, "image_id", "left_semi")
-              .checkpoint())
-    fresh = describe(images)
-    old = spark.read.parquet(root).where(F.col("bucket").isin(buckets))
-    kept = old.join(ids, "image_id", "left_anti").select(*DESCRIPTOR_COLUMNS)
+    fresh = describe(images.join(stale, "image_id", "left_semi"))
+    kept = (held.where(F.col("bucket").isin(buckets)).join(stale, "image_id", "left_anti")
+            .select(*DESCRIPTOR_COLUMNS))
     (kept.unionByName(fresh).withColumn("bucket", store.bucket_of(F.col("image_id")))
      .checkpoint()
      .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
@@ -54,4 +62,5 @@ def refresh_descriptors(spark: SparkSession, image_root: str, root: str,
 
 
 def read_descriptors(spark: SparkSession, root: str) -> DataFrame:
-    return spark.read.parquet(root).select(*DESCRIPTOR_COLUMNS)
+    """Descriptors of all readable images."""
+    return spark.read.parquet(root).where("basic is not null").select(*DESCRIPTOR_COLUMNS)

@@ -20,7 +20,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from specklepair.sources.images import IMAGE_COLUMNS, decode_files, image_id_of, is_npy
+from specklepair.sources.images import decode_files, image_id_of, is_npy
 
 BUCKETS = 64
 IMAGE_TABLE_COLUMNS = ["image_id", "path", "modification_time", "arrived_at", "versions",
@@ -109,8 +109,3 @@ def merge_delivery(spark: SparkSession, root: str, listing: DataFrame) -> DataFr
     _write(seen.where(F.col("bucket").isin(buckets)).unionByName(new_files)
            .checkpoint(), f"{root}/files", True)
     return changed_ids
-
-
-def image_rows(spark: SparkSession, root: str) -> DataFrame:
-    """The store's image table in the columns of a freshly ingested one."""
-    return read_images(spark, root).select(*IMAGE_COLUMNS)
