@@ -6,15 +6,20 @@ that a restart from the checkpoint completes without loss or double counting.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import pandas as pd
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from specklepair.operators.scores import VIEWS
 from specklepair.sources.image_store import bucket_of
 
 HOUR = "1 hour"
+SCORED = ["run_id", "micros", "is_nan", "prob_original"]
 
 
 def _exists(spark: SparkSession, path: str) -> bool:
@@ -75,66 +80,53 @@ def read_latest_scores(spark: SparkSession, table: str) -> DataFrame:
                                             "times_scored")
 
 
-def _hourly_batch(root: str, watermark_hours: float):
-    def run(df: DataFrame, batch_id: int) -> None:
-        spark = df.sparkSession
-        rows = df.select("run_id", "row_id", "scored_at", "prob_original").checkpoint()
-        earlier = (spark.read.parquet(f"{root}/batches").where(F.col("batch") < batch_id)
-                   if _exists(spark, f"{root}/batches") else None)
-        mark = earlier.agg(F.max("max_at")).first()[0] if earlier is not None else None
-        start = F.window("scored_at", HOUR).start
-        if mark is not None:
-            # Rows of windows the watermark has already closed are too late.
-            cutoff = F.lit(mark) - F.expr(f"INTERVAL {int(watermark_hours * 3600)} SECONDS")
-            rows = rows.where(start + F.expr("INTERVAL 1 HOUR") > cutoff)
-        seen = (spark.read.parquet(f"{root}/keys").where(F.col("first_batch") < batch_id)
-                .select("run_id", "row_id", F.lit(True).alias("seen"))
-                if _exists(spark, f"{root}/keys") else None)
-        order = Window.partitionBy("run_id", "row_id").orderBy("scored_at")
-        flagged = rows.withColumn("nth", F.row_number().over(order))
-        if seen is not None:
-            flagged = flagged.join(seen, ["run_id", "row_id"], "left")
-        else:
-            flagged = flagged.withColumn("seen", F.lit(None).cast("boolean"))
-        rescored = F.coalesce("seen", F.lit(False)) | (F.col("nth") > 1)
-        ok = ~F.isnan("prob_original")
-        partial = flagged.groupBy("run_id", start.alias("window_start")).agg(
-            F.count(F.lit(1)).alias("rows"), F.count_if(rescored).alias("rescored"),
-            F.count_if(~ok).alias("nan_rows"),
-            F.sum(F.when(ok, F.col("prob_original"))).alias("sum_prob"),
-            F.count_if(ok).alias("n_prob"))
-        partial.write.mode("overwrite").parquet(f"{root}/partials/batch={batch_id}")
-        new_keys = flagged.where(F.col("nth") == 1)
-        if seen is not None:
-            new_keys = new_keys.where(F.col("seen").isNull())
-        new_keys.select("run_id", "row_id", F.lit(batch_id).alias("first_batch")) \
-            .write.mode("overwrite").parquet(f"{root}/keys/batch_part={batch_id}")
-        top = df.agg(F.max("scored_at")).first()[0]
-        spark.createDataFrame([(batch_id, top)], "batch long, max_at timestamp") \
-            .write.mode("overwrite").parquet(f"{root}/batches/part={batch_id}")
-    return run
-
-
-def scores_per_hour_stream(stream: DataFrame, root: str, checkpoint: str,
-                           watermark_hours: float = 4.0,
+def _flag_rescored(key: tuple, batches: Iterator[pd.DataFrame],
+                   state: GroupState) -> Iterator[pd.DataFrame]:
+    """Mark all rows of one (run_id, row_id) as re-scored but the first one ever seen.
+
+    The earliest row so far is held back while the others pass, so memory doesn't grow
+    with the number of rows.
+    """
+    first = None
+    for batch in batches:
+        if not state.exists:
+            batch = pd.concat([first, batch], ignore_index=True) if first is not None else batch
+            at = batch["micros"].to_numpy().argmin()
+            first, batch = batch.iloc[[at]], batch.drop(index=batch.index[at])
+        if len(batch):
+            yield batch[SCORED].assign(rescored=True)
+    if first is not None:
+        state.update((True,))
+        yield first[SCORED].assign(rescored=False)
+
+
+def scores_per_hour_stream(stream: DataFrame, table: str, checkpoint: str,
+                           watermark: str = "4 hours",
                            available_now: bool = True) -> StreamingQuery:
     """Hourly counts per run: rows, re-scored rows, NaN rows and mean probability.
 
-    Each micro-batch writes its partial counts to a folder named by its batch id,
-    so a replayed batch overwrites rather than adds. A key's first sighting is
-    recorded with its batch id; rows of windows that the watermark (newest time
-    of earlier batches minus ``watermark_hours``) has closed are dropped as late.
+    One state entry per (run_id, row_id) tells whether a row was scored before. Hours are
+    appended to ``table`` once the watermark has passed their end, and rows that come later
+    are dropped. To close the last hours of a finished stream, send a row with a later time:
+    its own hour stays open. Rows without a time are left out.
     """
-    writer = (stream.writeStream.foreachBatch(_hourly_batch(root, watermark_hours))
-              .option("checkpointLocation", checkpoint))
+    scored = stream.where("scored_at is not null").select(
+        "run_id", "row_id", F.unix_micros("scored_at").alias("micros"),
+        F.isnan("prob_original").alias("is_nan"), "prob_original")
+    flagged = (scored.groupBy("run_id", "row_id")
+               .applyInPandasWithState(
+                   _flag_rescored, "run_id string, micros long, is_nan boolean, "
+                   "prob_original double, rescored boolean", "seen boolean", "append",
+                   GroupStateTimeout.NoTimeout)
+               .withColumn("scored_at", F.timestamp_micros("micros"))
+               .withWatermark("scored_at", watermark))
+    hours = flagged.groupBy("run_id", F.window("scored_at", HOUR).alias("hour")).agg(
+        F.count(F.lit(1)).alias("rows"), F.count_if("rescored").alias("rescored"),
+        F.count_if("is_nan").alias("nan_rows"),
+        F.avg(F.when(~F.isnan("prob_original"), F.col("prob_original"))).alias("mean_prob"))
+    writer = (hours.select("run_id", F.col("hour.start").alias("window_start"), "rows",
+                           "rescored", "nan_rows", "mean_prob")
+              .writeStream.format("parquet").outputMode("append")
+              .option("path", table).option("checkpointLocation", checkpoint))
     writer = writer.trigger(availableNow=True) if available_now else writer
     return writer.start()
-
-
-def hourly_counts(spark: SparkSession, root: str) -> DataFrame:
-    """The hourly table: partial counts of every batch added up."""
-    p = spark.read.parquet(f"{root}/partials")
-    return p.groupBy("run_id", "window_start").agg(
-        F.sum("rows").alias("rows"), F.sum("rescored").alias("rescored"),
-        F.sum("nan_rows").alias("nan_rows"),
-        (F.sum("sum_prob") / F.sum("n_prob")).alias("mean_prob"))
