@@ -1,9 +1,10 @@
 """Nearest images by standardized hybrid descriptor, without comparing all pairs.
 
 Approximate search: images are sorted along several random directions of the
-standardized space (distributed sorts), and each image is compared with the
-images within a fixed number of places on either side in each order. Pairs come
-from equi-joins on sort position, never from a cross join.
+standardized space (distributed sorts), and each image is first compared with the
+images a few places on either side in each order. These first lists are then improved
+by neighbours of neighbours until they hardly change, so that the search works for any
+number of images. Pairs come from equi-joins, never from a cross join.
 
 Exact search: the approximate fifth distance ``r`` of an image bounds its true
 fifth distance. Projections onto the top principal axes never lengthen a
@@ -26,6 +27,9 @@ from specklepair.functions.ordering import positions
 
 K = 5
 SEED = 7
+#: Length of the lists during approximate search, in multiples of k, and the share of new
+#: entries below which they count as settled.
+ROOM, SETTLED = 3, 0.01
 
 
 def standardized(desc: DataFrame) -> DataFrame:
@@ -76,9 +80,33 @@ def _measure(pairs: DataFrame, z: DataFrame) -> DataFrame:
                          .alias("distance")))
 
 
+def _improved(lists: DataFrame, z: DataFrame, keep: int) -> DataFrame:
+    """The lists after comparing neighbours of neighbours and images listed together.
+
+    Each list is joined with the ``keep`` images of another one only, so there are fewer
+    than 2 * keep ** 2 + keep pairs for each image on average.
+    """
+    listed = lists.select(F.col("image_id").alias("via"), F.col("neighbor_id").alias("b"))
+    onward = lists.select(F.col("image_id").alias("a"), F.col("neighbor_id").alias("via"))
+    together = listed.withColumnRenamed("b", "a")
+    pairs = (onward.join(listed, "via").select("a", "b")
+             .unionByName(together.join(listed, "via").where("a < b").select("a", "b"))
+             .unionByName(listed.withColumnRenamed("via", "a")).where("a <> b")
+             .select(F.least("a", "b").alias("image_id"), F.greatest("a", "b").alias("neighbor_id"))
+             .distinct())
+    measured = _measure(pairs, z)
+    both = measured.unionByName(measured.select(
+        F.col("neighbor_id").alias("image_id"), F.col("image_id").alias("neighbor_id"), "distance"))
+    return _top_k(both, keep)
+
+
 def approximate_neighbors(desc: DataFrame, k: int = K, directions: int = 8,
-                          window: int = 16) -> DataFrame:
-    """Up to k neighbours per image from sort orders along random directions."""
+                          window: int = 4) -> DataFrame:
+    """Up to k neighbours per image.
+
+    First lists come from sort orders along random directions. They hold ``ROOM`` times k
+    images and are improved until less than ``SETTLED`` of their entries change.
+    """
     z = standardized(desc).checkpoint()
     dim = len(z.first()["z"])
     rng = np.random.default_rng(SEED)
@@ -97,8 +125,13 @@ def approximate_neighbors(desc: DataFrame, k: int = K, directions: int = 8,
         step = near.join(placed.select(F.col("image_id").alias("neighbor_id"), "pos"), "pos") \
                    .select("image_id", "neighbor_id")
         cands = step if cands is None else cands.unionByName(step)
-    pairs = _measure(cands.distinct(), z)
-    return _top_k(pairs, k).select("image_id", "neighbor_id", "distance")
+    keep = ROOM * k
+    lists, changed = _top_k(_measure(cands.distinct(), z), keep).checkpoint(), 1.0
+    while changed > SETTLED:
+        better = _improved(lists, z, keep).checkpoint()
+        new = better.join(lists, ["image_id", "neighbor_id"], "left_anti").count()
+        lists, changed = better, new / max(1, better.count())
+    return lists.where(F.col("rank") <= k).select("image_id", "neighbor_id", "distance")
 
 
 def nearest_descriptor_neighbors(desc: DataFrame, k: int = K, axes: int = 2) -> DataFrame:
