@@ -12,7 +12,9 @@ folded once more.
 
 What the alignment cannot tell, an element's meaning does: menus, footers, asides, forms,
 adverts and comments are left out even if they vary, and paragraphs, headings and lists
-below the content root stay even if they repeat.
+below the content root stay even if they repeat. Class names can mislead, as layout classes
+name what stands beside the article: an element is read whatever its class if most of the
+host's varying text stands in it.
 """
 
 from __future__ import annotations
@@ -33,7 +35,12 @@ from specklepair.sources.tables import load_table
 TOKEN = re.compile(r"""<!--.*?(?:-->|\Z)|<!\[CDATA\[.*?(?:\]\]>|\Z)|<[!?][^>]*+>|"""
                    r"""<(/?)([a-zA-Z][^\s/>]*+)((?:[^>"']++|"[^"]*+"|'[^']*+')*+)>|<[^<]*+|[^<]++""", re.DOTALL)
 NAMED = re.compile(r"""\b(?:class|id|role|aria-label)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.IGNORECASE)
-HIDDEN = re.compile(r"\bhidden\b(?!\s*=\s*[\"']?false)|display\s*:\s*none|aria-hidden\s*=\s*[\"']?true", re.IGNORECASE)
+ATTRIBUTE = re.compile(r"""([^\s"'>/=]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+)))?""")
+#: Attributes without either word cannot hide an element.
+MAY_HIDE = re.compile("hidden|display", re.IGNORECASE)
+UNSEEN = re.compile(r"(?:^|;)\s*(?:display\s*:\s*none|visibility\s*:\s*hidden)\b", re.IGNORECASE)
+#: Added to the label of a hidden element; no attribute of a page holds this character.
+HIDDEN = "\0"
 
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 #: Elements whose content is not markup.
@@ -48,7 +55,7 @@ ENDS = {"li": {"li"}, "dd": {"dd", "dt"}, "dt": {"dd", "dt"}, "tr": {"tr", "td",
 #: Elements, and words in their class, id or role, that mark what is not the article.
 ASIDE = frozenset("nav header footer aside form button select dialog head menu".split())
 NOISE = re.compile(
-    r"(?:^|[\s_-])(?:ads?|advert\w*|sponsor\w*|promo\w*|banner|nav\w*|menu|breadcrumbs?|header|masthead|footer|"
+    r"(?:^|[\s_-])(?<!\bhas[_-])(?<!\bno[_-])(?<!\bwith[_-])(?<!\bwithout[_-])(?:ads?|advert\w*|sponsor\w*|promo\w*|banner|nav\w*|menu|breadcrumbs?|header|masthead|footer|"
     r"side-?bar|aside|widget|cookies?|consent|gdpr|notices?|alert|popup|modal|overlay|newsletter|subscri\w*|sign-?up|"
     r"login|search|share|sharing|social|related|recommend\w*|comments?|disqus|replies|respond|pagination|pager|"
     r"copyright|skip|toolbar|complementary|contentinfo|navigation)(?=$|[\s_-])", re.IGNORECASE)
@@ -61,6 +68,18 @@ LEAST_PAGES = 3
 VARIES = -1
 
 
+def is_hidden(attributes: str) -> bool:
+    """Whether an element's attributes keep it from being shown."""
+    if not MAY_HIDE.search(attributes):
+        return False
+    for name, *values in ATTRIBUTE.findall(attributes):
+        name, value = name.lower(), "".join(values).strip()
+        if (name == "hidden" and value.lower() != "false" or name == "aria-hidden" and value.lower() == "true" or
+                name == "style" and UNSEEN.search(value)):
+            return True
+    return False
+
+
 def walk(page: str) -> Iterator[tuple[str, str, str]]:
     """(event, name, label) of a page: open, close and text events, void elements skipped.
 
@@ -103,15 +122,19 @@ def walk(page: str) -> Iterator[tuple[str, str, str]]:
             yield "close", stack.pop(), ""
         stack.append(name)
         label = " ".join(a or b or c for a, b, c in NAMED.findall(rest)) if rest else ""
-        yield "open", name, f"{label} hidden-element" if rest and HIDDEN.search(rest) else label
+        yield "open", name, label + HIDDEN if rest and is_hidden(rest) else label
     while stack:
         yield "close", stack.pop(), ""
 
 
 def is_noise(name: str, label: str) -> bool:
-    if name in ("html", "body", "main", "article"):
-        return False
-    return name in ASIDE or bool(label) and ("hidden-element" in label or bool(NOISE.search(label)))
+    """Whether an element is never content, by its kind or as it is hidden."""
+    return name not in ("html", "body", "main", "article") and (name in ASIDE or HIDDEN in label)
+
+
+def looks_like_noise(name: str, label: str) -> bool:
+    """Whether an element's class, id or role names something else than content."""
+    return bool(label) and name not in ("html", "body", "main", "article") and bool(NOISE.search(label))
 
 
 class Node:
@@ -133,8 +156,16 @@ class Node:
     def unpacked(cls, x: list) -> Node:
         return cls(*x[:4], [cls.unpacked(c) for c in x[4]])
 
+    def kind(self) -> tuple[str, str]:
+        """Name and label of the element."""
+        name, _, label = self.key.partition(".")
+        return name, label
+
+    def own_varying(self) -> int:
+        return self.size if self.text == VARIES else 0
+
     def varying(self) -> int:
-        return (self.size if self.text == VARIES else 0) + sum(c.varying() for c in self.children)
+        return self.own_varying() + sum(c.varying() for c in self.children)
 
 
 def page_tree(page: str) -> Node:
@@ -147,7 +178,7 @@ def page_tree(page: str) -> Node:
             if quiet or is_noise(name, label):
                 quiet += 1
                 marks.append("quiet")
-            elif name in BLOCK:
+            elif name in BLOCK or looks_like_noise(name, label):
                 node = Node(f"{name}.{label}" if label else name)
                 path[-1].children.append(node)
                 path.append(node)
@@ -226,8 +257,35 @@ def fold(a: Node, b: Node) -> Node:
     return a
 
 
+def drop_noise(tree: Node) -> list[str]:
+    """Take out what looks like noise, except where most of the varying text stands.
+
+    Elements that look like noise cut the tree into regions. The region with most varying text
+    stays, with all that it stands in; returned are the paths of such elements.
+    """
+    regions: dict[tuple[str, ...], int] = {(): 0}
+
+    def weigh(n: Node, at: str, inside: tuple[str, ...]) -> None:
+        regions[inside] = regions.get(inside, 0) + n.own_varying()
+        for c in n.children:
+            below = f"{at}/{c.key}"
+            weigh(c, below, (*inside, below) if looks_like_noise(*c.kind()) else inside)
+
+    def prune(n: Node, at: str) -> None:
+        n.children = [c for c in n.children if f"{at}/{c.key}" in kept or not looks_like_noise(*c.kind())]
+        for c in n.children:
+            prune(c, f"{at}/{c.key}")
+
+    weigh(tree, "", ())
+    kept = max(regions, key=lambda r: (regions[r], -len(r), r))
+    prune(tree, "")
+    return list(kept)
+
+
 def induce_wrapper(tree: Node) -> dict:
-    """Content root of a host's pages and the template nodes below it, as paths of kinds."""
+    """Content root of a host's pages, the template nodes below it and the elements that only
+    look like noise, as paths of kinds."""
+    kept = drop_noise(tree)
     path, node = "", tree
     while True:
         full = [c for c in node.children if c.varying()]
@@ -248,13 +306,19 @@ def induce_wrapper(tree: Node) -> dict:
 
     if node.varying():
         collect(node, path)
-    return {"root": path, "fixed": fixed}
+    return {"root": path, "fixed": fixed, "kept": kept}
+
+
+def page_text(page: str | None, wrapper: dict | None) -> str:
+    """Main text by the host's wrapper, or by the page's own if it has none by the former."""
+    return main_text(page, wrapper) or (main_text(page, induce_wrapper(page_tree(page))) if page else "")
 
 
 def main_text(page: str | None, wrapper: dict | None) -> str:
     """Text blocks of a page below the wrapper's root, one a line; of the whole page if the
     root isn't there or holds no text."""
     root, fixed = (wrapper["root"], frozenset(wrapper["fixed"])) if wrapper else ("", frozenset())
+    kept = wrapper["kept"] if wrapper else ()
     inside: list[str] = []
     everywhere: list[str] = []
     words: list[str] = []
@@ -277,15 +341,18 @@ def main_text(page: str | None, wrapper: dict | None) -> str:
         elif event == "break":
             flush()
         elif event == "open":
-            if quiet or is_noise(name, label):
+            path = f"{paths[-1]}/{name}.{label}" if label else f"{paths[-1]}/{name}"
+            noise = not quiet and looks_like_noise(name, label)
+            if quiet or is_noise(name, label) or noise and path not in kept:
                 if not quiet and name in BLOCK:
                     flush()
                 quiet += 1
                 marks.append("quiet")
-            elif name in BLOCK:
-                flush()
-                paths.append(f"{paths[-1]}/{name}.{label}" if label else f"{paths[-1]}/{name}")
-                depth += paths[-1] == root
+            elif name in BLOCK or noise:
+                if name in BLOCK:
+                    flush()
+                paths.append(path)
+                depth += path == root
                 marks.append("block")
             else:
                 marks.append("inline")
@@ -294,7 +361,8 @@ def main_text(page: str | None, wrapper: dict | None) -> str:
             if mark == "quiet":
                 quiet -= 1
             elif mark == "block":
-                flush()
+                if name in BLOCK:
+                    flush()
                 depth -= paths.pop() == root
     flush()
     return "\n".join(inside or everywhere)
@@ -325,7 +393,7 @@ def _fold_trees(group: pd.DataFrame) -> pd.DataFrame:
 
 def _extract(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     for batch in batches:
-        texts = [main_text(page, json.loads(w) if w else None) for page, w in zip(batch["html"], batch["wrapper"])]
+        texts = [page_text(page, json.loads(w) if w else None) for page, w in zip(batch["html"], batch["wrapper"])]
         yield pd.DataFrame({"page_id": batch["page_id"].astype("Int64"), "url": batch["url"], "text": texts})
 
 

@@ -101,6 +101,30 @@ def test_page_text(spark):
     assert got[5] == got[6] == "" and got[7] == "a < b\nc"
 
 
+def host_texts(*pages):
+    """Texts of the pages of one host."""
+    tree = extraction.page_tree(pages[0])
+    for page in pages[1:]:
+        extraction.fold(tree, extraction.page_tree(page))
+    wrapper = extraction.induce_wrapper(tree)
+    return [extraction.page_text(page, wrapper) for page in pages]
+
+
+@pytest.mark.parametrize("attributes", [
+    'style="overflow:hidden"', 'class="overflow-hidden"', 'title="a hidden gem"', 'aria-hidden="false"',
+    'class="has-sidebar"', 'class="no-sidebar"', 'class="sidebar-right"', 'id="header-fixed"'])
+def test_layout_attributes_do_not_hide_the_article(attributes):
+    page = '<body><div class="menu">m{n}</div><div %s><h2>Head {n}</h2><p>Text of page {n}</div></body>' % attributes
+    assert host_texts(*[page.format(n=n) for n in range(4)]) == [f"Head {n}\nText of page {n}" for n in range(4)]
+
+
+@pytest.mark.parametrize("attributes", ["hidden", 'style="color:red; display: none"', 'aria-hidden="true"',
+                                        'class="sidebar"', 'style="visibility:hidden"'])
+def test_unseen_elements_and_side_bars_are_left_out(attributes):
+    page = "<body><div><p>Text of page {n}</div><div %s>x{n}</div></body>" % attributes
+    assert host_texts(*[page.format(n=n) for n in range(4)]) == [f"Text of page {n}" for n in range(4)]
+
+
 def test_tree_matching_aligns_siblings():
     a = extraction.page_tree("<div><h1>x</h1><p>1</p><table><tr><td>q</table></div>")
     b = extraction.page_tree("<div><p>2</p><table><tr><td>q</table></div>")
