@@ -2,9 +2,9 @@
 
 Pages of one host share a template. The element trees of a host's pages are aligned by
 simple tree matching: the largest set of matching node pairs that keeps the order of
-siblings and their parents. Aligned nodes whose text never changes are template; nodes
-whose text varies are slots. The slot region that holds most varying text becomes the
-host's content root, and every page is read below it.
+siblings and their parents. Aligned nodes whose text is the same on several distinct pages
+are template; all others are slots. The smallest element around all slots becomes the
+host's content root, and every page is read below it, without the texts of the template.
 
 Hosts are folded in two steps, so that a host with a third of all pages never gathers
 in one task: each task folds its own pages into one tree for each host, and these trees are
@@ -23,7 +23,7 @@ import html
 import json
 import re
 import zlib
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
@@ -141,11 +141,12 @@ class Node:
     """A block element of one page, or of all pages folded so far.
 
     ``text`` is the hash of its own text, 0 without any, or ``VARIES``; ``size`` is the length
-    of that text over all pages.
+    of that text over all pages. ``pages`` has hashes of distinct pages that hold the element,
+    ``LEAST_PAGES`` at most, as more make no difference.
     """
     __slots__ = ("key", "text", "size", "pages", "children")
 
-    def __init__(self, key: str, text: int = 0, size: int = 0, pages: int = 1, children=None):
+    def __init__(self, key: str, text: int = 0, size: int = 0, pages: Sequence[int] = (), children=None):
         self.key, self.text, self.size, self.pages = key, text, size, pages
         self.children = children or []
 
@@ -161,16 +162,27 @@ class Node:
         name, _, label = self.key.partition(".")
         return name, label
 
+    def is_template(self) -> bool:
+        return self.text not in (0, VARIES) and len(self.pages) >= LEAST_PAGES
+
     def own_varying(self) -> int:
-        return self.size if self.text == VARIES else 0
+        """Length of its own text unless that is known to be template."""
+        return 0 if self.is_template() else self.size
 
     def varying(self) -> int:
         return self.own_varying() + sum(c.varying() for c in self.children)
 
 
+def text_hash(pieces: list[str]) -> tuple[int, int]:
+    """Hash, 0 without any words, and length of an element's own text."""
+    words = " ".join(" ".join(pieces).split())
+    return zlib.crc32(words.encode("utf-8", "replace")) if words else 0, len(words)
+
+
 def page_tree(page: str) -> Node:
     """Block elements of a page outside what is never content; equal siblings are folded."""
-    root = Node("")
+    number = (zlib.crc32(page.encode("utf-8", "replace")),)
+    root = Node("", pages=number)
     path, texts, quiet = [root], [[]], 0
     marks: list[str] = []
     for event, name, label in walk(page):
@@ -179,7 +191,7 @@ def page_tree(page: str) -> Node:
                 quiet += 1
                 marks.append("quiet")
             elif name in BLOCK or looks_like_noise(name, label):
-                node = Node(f"{name}.{label}" if label else name)
+                node = Node(f"{name}.{label}" if label else name, pages=number)
                 path[-1].children.append(node)
                 path.append(node)
                 texts.append([])
@@ -191,23 +203,22 @@ def page_tree(page: str) -> Node:
             if mark == "quiet":
                 quiet -= 1
             elif mark == "block":
-                node, words = path.pop(), " ".join(" ".join(texts.pop()).split())
-                node.text, node.size = zlib.crc32(words.encode("utf-8", "replace")) if words else 0, len(words)
+                node = path.pop()
+                node.text, node.size = text_hash(texts.pop())
                 node.children = _folded_runs(node.children)
         elif event == "text" and not quiet:
             texts[-1].append(name)
+    root.text, root.size = text_hash(texts[0])
     root.children = _folded_runs(root.children)
     return root
 
 
 def _folded_runs(children: list[Node]) -> list[Node]:
-    """Neighbouring siblings of the same kind as one repeated slot, counted once a page."""
+    """Neighbouring siblings of the same kind as one repeated slot."""
     out: list[Node] = []
     for c in children:
         if out and out[-1].key == c.key:
-            pages = out[-1].pages
             fold(out[-1], c)
-            out[-1].pages = pages
         else:
             out.append(c)
     return out
@@ -252,7 +263,9 @@ def fold(a: Node, b: Node) -> Node:
     """``a`` with ``b`` aligned to it: what differs varies, what has no partner is added."""
     if a.text != b.text:
         a.text = VARIES
-    a.size, a.pages = a.size + b.size, a.pages + b.pages
+    a.size += b.size
+    if len(a.pages) < LEAST_PAGES and a.pages != b.pages:
+        a.pages = sorted({*a.pages, *b.pages})[:LEAST_PAGES]
     a.children = [fold(x, y) if x and y else x or y for x, y in _aligned(a.children, b.children)]
     return a
 
@@ -283,25 +296,25 @@ def drop_noise(tree: Node) -> list[str]:
 
 
 def induce_wrapper(tree: Node) -> dict:
-    """Content root of a host's pages, the template nodes below it and the elements that only
-    look like noise, as paths of kinds."""
+    """Content root of a host's pages, hashes of the template texts below it by element, and the
+    elements that only look like noise. Elements are given as paths of kinds."""
     kept = drop_noise(tree)
     path, node = "", tree
     while True:
         full = [c for c in node.children if c.varying()]
-        if len(full) != 1 or node.text == VARIES or full[0].key.split(".")[0] not in ROOTS:
+        if len(full) != 1 or node.own_varying() or full[0].key.split(".")[0] not in ROOTS:
             break
         node = full[0]
         path = f"{path}/{node.key}"
         if node.key.split(".")[0] in ROOTS[:2]:
             break
-    fixed = []
+    fixed: dict[str, list[int]] = {}
 
     def collect(n: Node, at: str) -> None:
         for c in n.children:
             below = f"{at}/{c.key}"
-            if c.text not in (0, VARIES) and c.pages >= LEAST_PAGES and c.key.split(".")[0] not in TEXTUAL:
-                fixed.append(below)
+            if c.is_template() and c.kind()[0] in BLOCK - TEXTUAL:
+                fixed.setdefault(below, []).append(c.text)
             collect(c, below)
 
     if node.varying():
@@ -317,25 +330,27 @@ def page_text(page: str | None, wrapper: dict | None) -> str:
 def main_text(page: str | None, wrapper: dict | None) -> str:
     """Text blocks of a page below the wrapper's root, one a line; of the whole page if the
     root isn't there or holds no text."""
-    root, fixed = (wrapper["root"], frozenset(wrapper["fixed"])) if wrapper else ("", frozenset())
-    kept = wrapper["kept"] if wrapper else ()
-    inside: list[str] = []
-    everywhere: list[str] = []
+    root, fixed, kept = (wrapper["root"], wrapper["fixed"], wrapper["kept"]) if wrapper else ("", {}, ())
+    blocks: list[tuple[str, bool]] = []
     words: list[str] = []
+    #: For each open element that may be template: its own text, and the places of its blocks.
+    own: list[tuple[list[str], list[int]] | None] = [None]
     paths, marks, quiet, depth = [""], [], 0, 0 if root else 1
 
     def flush() -> None:
         block = " ".join("".join(words).split())
         words.clear()
         if block:
-            everywhere.append(block)
-            if depth:
-                inside.append(block)
+            if own[-1]:
+                own[-1][1].append(len(blocks))
+            blocks.append((block, depth > 0))
 
     for event, name, label in walk(page or ""):
         if event == "text":
-            if not quiet and paths[-1] not in fixed:
+            if not quiet:
                 words.append(name)
+                if own[-1]:
+                    own[-1][0].append(name)
         elif event == "space":
             words.append(" ")
         elif event == "break":
@@ -352,6 +367,7 @@ def main_text(page: str | None, wrapper: dict | None) -> str:
                 if name in BLOCK:
                     flush()
                 paths.append(path)
+                own.append(([], []) if path in fixed else None)
                 depth += path == root
                 marks.append("block")
             else:
@@ -363,9 +379,13 @@ def main_text(page: str | None, wrapper: dict | None) -> str:
             elif mark == "block":
                 if name in BLOCK:
                     flush()
-                depth -= paths.pop() == root
+                path, mine = paths.pop(), own.pop()
+                depth -= path == root
+                if mine and text_hash(mine[0])[0] in fixed[path]:
+                    for place in mine[1]:
+                        blocks[place] = ("", False)
     flush()
-    return "\n".join(inside or everywhere)
+    return "\n".join([b for b, inside in blocks if inside] or [b for b, _ in blocks if b])
 
 
 def _fold_pages(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:

@@ -125,6 +125,22 @@ def test_unseen_elements_and_side_bars_are_left_out(attributes):
     assert host_texts(*[page.format(n=n) for n in range(4)]) == [f"Text of page {n}" for n in range(4)]
 
 
+def test_only_the_unchanged_text_is_template():
+    page = "<body><article><div>Same line</div><p>P {n}</p><div>Own words of {n}</div></article></body>"
+    assert host_texts(*[page.format(n=n) for n in range(4)]) == [f"P {n}\nOwn words of {n}" for n in range(4)]
+
+
+def test_block_that_one_page_has_beside_the_others_content_is_kept():
+    page = "<body><div class='a'><p>Text {n}</p></div>{more}</body>"
+    pages = [page.format(n=n, more="<div class='b'>Only here</div>" * (n == 2)) for n in range(5)]
+    assert host_texts(*pages) == [f"Text {n}" + "\nOnly here" * (n == 2) for n in range(5)]
+
+
+def test_copies_of_a_page_do_not_make_its_text_template():
+    pages = ["<body><h1>First</h1><div>All of its text</div></body>"] * 5 + ["<body><h1>Other</h1></body>"]
+    assert host_texts(*pages) == ["First\nAll of its text"] * 5 + ["Other"]
+
+
 def test_tree_matching_aligns_siblings():
     a = extraction.page_tree("<div><h1>x</h1><p>1</p><table><tr><td>q</table></div>")
     b = extraction.page_tree("<div><p>2</p><table><tr><td>q</table></div>")
