@@ -17,6 +17,9 @@ from specklepair.llm.common import SPACES, documents, falls_before, prefix_cuts,
     small_side, split_words, to_position, uniform
 
 MOST_EPOCHS = 3
+#: Logarithms of sampling keys lie between its negative and itself: those of draws from -37 to 4,
+#: and weights move them by their own logarithm.
+MOST_LOG = 64.0
 SYMBOLS = r"[#$%&*+<=>@\\^_`{|}~!]"
 
 
@@ -30,6 +33,12 @@ def plain_share(text: Column) -> Column:
     return F.greatest(F.lit(0.01), F.coalesce(1 - 5 * symbols, F.lit(1.0)))
 
 
+def key_position(key: Column) -> Column:
+    """Place of a positive sampling key in the order of keys. By the logarithm, keys of any weight
+    are told apart equally well."""
+    return to_position((F.log(key) + MOST_LOG) / (2 * MOST_LOG))
+
+
 def source_targets(sizes: DataFrame, most_epochs: int = MOST_EPOCHS) -> DataFrame:
     """Budgets that add up to all sizes, shared by weight.
 
@@ -76,7 +85,7 @@ def mix_sources(docs: DataFrame, quality: Column | None = None, seed: int = 0,
     rows = saved(docs.select(
         F.col("doc_id").cast("long"), F.xxhash64("text").alias("text_hash"), "source",
         word_count(F.col("text")).alias("size"),
-        to_position(1 - F.exp(-F.coalesce(drawn, F.lit(1.0)))).alias("position")))
+        key_position(F.coalesce(drawn, F.lit(1.0))).alias("position")))
     targets = saved(source_targets(rows.groupBy("source").agg(F.sum("size").alias("source_size")),
                                    most_epochs)
                     .withColumn("epochs", F.coalesce(

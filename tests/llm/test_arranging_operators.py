@@ -64,6 +64,14 @@ def test_mix_meets_targets(spark):
     assert Counter(map(tuple, got)) == Counter(map(tuple, again))
 
 
+def test_source_of_markup_meets_its_target(spark):
+    rows = [(i, f"<a> = {{{i}}} & <b> | #{i} " + "<i> " * (i % 5), "ab"[i % 2]) for i in range(2000)]
+    got = mixing.mix_sources(spark.createDataFrame(rows, "doc_id long, text string, source string")).collect()
+    for source in "ab":
+        mine = [r for r in got if r["source"] == source]
+        assert abs(sum(r["size"] * r["copies"] for r in mine) - mine[0]["target"]) <= max(r["size"] for r in mine) / 2
+
+
 def test_excess_of_capped_sources_is_reshared(spark):
     sizes = spark.createDataFrame([("a", 100), ("b", 1), ("c", 2), (None, 50)], "source string, source_size long")
     got = {r["source"]: r["target"] for r in mixing.source_targets(sizes).collect()}
