@@ -1,8 +1,10 @@
 """License and copyright notices in documents.
 
 Texts are reduced to their lower-cased words, and ordered signature rules look for
-phrases among these. A rule has a label, a keyword, a priority and a pattern; a document
-is searched with a rule only if it contains the rule's keyword. Detections overlap, since
+phrases among these. A rule has a label, keywords, a priority and a pattern; a document
+is searched with a rule only if it contains the rule's keywords, be it inside of words, as
+in "gplv3". Short names such as "mit" are also common words, so they count only where a
+license is invoked, as in "licensed under mit or apache 2 0". Detections overlap, since
 "apache license version 2 0" also reads as "apache license": a detection that lies inside
 one of higher or equal priority is suppressed.
 
@@ -26,7 +28,7 @@ BASE = {"cc by": "cc-by", "general public license": "gpl", "all rights reserved"
 #: Label, keyword, and the license's name as a pattern over words. Optional words follow
 #: the ways the name is written.
 LICENSES = (
-    ("apache-2.0", "apache", r"apache (?:software )?(?:license|licence)?(?: version| v)? ?2(?: 0)?"),
+    ("apache-2.0", "apache", r"apache(?: software)?(?: license| licence)?(?: version| v| ) ?2(?: 0)?"),
     ("apache-1.1", "apache", r"apache (?:software )?license(?: version| v)? ?1 1"),
     ("apache", "apache", r"apache (?:software )?license"),
     ("mit", "mit", r"mit license"),
@@ -50,6 +52,15 @@ LICENSES = (
     ("gpl", "general", r"(?:gnu )?general public license"),
     ("gpl-3.0", "gpl", r"(?:gnu )?gpl ?(?:version |v)?3(?: 0)?"),
     ("gpl-2.0", "gpl", r"(?:gnu )?gpl ?(?:version |v)?2(?: 0)?"),
+    ("gpl-1.0", "gpl", r"(?:gnu )?gpl ?(?:version |v)?1(?: 0)?"),
+    ("agpl-3.0", "agpl", r"(?:gnu )?agpl ?(?:version |v)?3(?: 0)?"),
+    ("lgpl-3.0", "lgpl", r"(?:gnu )?lgpl ?(?:version |v)?3(?: 0)?"),
+    ("lgpl-2.1", "lgpl", r"(?:gnu )?lgpl ?(?:version |v)?2 1"),
+    ("lgpl-2.0", "lgpl", r"(?:gnu )?lgpl ?(?:version |v)?2(?: 0)?"),
+    ("mpl-2.0", "mpl", r"mpl ?(?:version |v)?2 0"),
+    ("mpl-1.1", "mpl", r"mpl ?(?:version |v)?1 1"),
+    ("epl-2.0", "epl", r"epl ?(?:version |v)?2 0"),
+    ("epl-1.0", "epl", r"epl ?(?:version |v)?1 0"),
     ("gfdl", "documentation", r"(?:gnu )?free documentation license(?: version \d(?: \d)?)?"),
     ("mpl-2.0", "mozilla", r"mozilla public license(?: version| v)? ?2(?: 0)?"),
     ("mpl-1.1", "mozilla", r"mozilla public license(?: version| v)? ?1 1"),
@@ -88,7 +99,7 @@ LICENSES = (
     ("elastic-2.0", "elastic", r"elastic license(?: version)?(?: 2 0)?"),
     ("odbl", "database", r"open (?:data commons open )?database license(?: version)?(?: 1 0)?"),
     ("odc-by", "commons", r"open data commons attribution license(?: version)?(?: 1 0)?"),
-    ("pddl", "commons", r"public domain dedication and license"),
+    ("pddl", "dedication", r"public domain dedication and license"),
     ("cc0-1.0", "cc0", r"cc0(?: 1 0)?(?: universal)?"),
     ("openrail", "responsible", r"responsible ai license"),
     ("llama", "llama", r"llama \d(?: \d)? community license"),
@@ -105,14 +116,22 @@ LICENSES = (
     ("cc-by-sa", "commons", r"creative commons attribution share ?alike(?: \d \d)?"),
     ("cc-by", "commons", r"creative commons attribution(?: \d \d)?"),
 )
-#: How a license is invoked around its name, with the priority of such a detection.
+#: How a license is invoked around its name: priority of such a detection, a phrase that it
+#: always has, and its pattern.
 FORMS = (
-    (40, r"spdx license identifier {name}"),
-    (30, r"(?:released|licensed|distributed|available|published|provided) under (?:the )?"
+    (40, "spdx license identifier", r"spdx license identifier {name}"),
+    (30, " under ", r"(?:released|licensed|distributed|available|published|provided) under (?:the )?"
          r"(?:terms of (?:the )?)?{name}"),
-    (30, r"(?:subject to|governed by) (?:the )?(?:terms of (?:the )?)?{name}"),
-    (20, r"{name}"),
+    (30, "subject to", r"subject to (?:the )?(?:terms of (?:the )?)?{name}"),
+    (30, "governed by", r"governed by (?:the )?(?:terms of (?:the )?)?{name}"),
+    (20, "", r"{name}"),
 )
+#: What may stand before short names, which "or" and "and" join to further ones.
+INVOKED = re.compile(r"(?<= )(?:(spdx license identifier )|(?:released|licensed|distributed) under (?:the )?"
+                     r"(?:terms of (?:the )?)?)")
+JOINED = re.compile(r" (?:license )?(?:with (?:\w+ ){1,5}?)?(?:or|and) (?:the )?")
+#: Short names that are not the license's label.
+OTHER_NAMES = (("psf", "python"), ("bsl-1.1", "busl 1 1"), ("unicode", "unicode dfs"), ("cc0-1.0", "cc0"))
 #: Notices that name no license, and sentences that open a well-known license text.
 NOTICES = (
     ("mit", "permission", 35, r"permission is hereby granted free of charge to any person obtaining a copy"),
@@ -123,6 +142,7 @@ NOTICES = (
     ("public-domain", "domain", 25, r"(?:released|placed|dedicated) (?:in ?to|to|in) the public domain"),
     ("reserved", "reserved", 15, r"(?:copyright (?:c )?(?:\d{4} )*(?:\w+ ){0,6})?all rights reserved"),
     ("reserved", "reserved", 15, r"(?:no|some) rights reserved"),
+    ("other", "spdx", 10, r"spdx license identifier \w+"),
     ("copyright", "copyright", 10, r"copyright (?:c )?\d{4}(?: \d{4})*"),
     ("proprietary", "confidential", 25, r"proprietary and confidential"),
     ("proprietary", "permission", 25, r"(?:may|must) not be (?:reproduced|copied|redistributed) without"
@@ -141,18 +161,56 @@ SCHEMA = ("doc_id long, n_words long, n_base long, first_word long, last_word lo
 
 class Rule(NamedTuple):
     label: str
-    keyword: str
+    keywords: tuple[str, ...]
     priority: int
     pattern: re.Pattern
 
 
 def rules() -> list[Rule]:
     """All signature rules, highest priority first, else in the order of the tables."""
-    texts = [(label, word, priority, form.format(name=name))
-             for label, word, name in LICENSES for priority, form in FORMS]
-    texts += [(label, word, priority, text) for label, word, priority, text in NOTICES]
-    return sorted((Rule(label, f" {word} ", priority, re.compile(f"(?<= ){text}(?= )"))
-                   for label, word, priority, text in texts), key=lambda r: -r.priority)
+    texts = [(label, (phrase, word), priority, form.format(name=name))
+             for label, word, name in LICENSES for priority, phrase, form in FORMS]
+    texts += [(label, (word,), priority, text) for label, word, priority, text in NOTICES]
+    return sorted((Rule(label, words, priority, re.compile(f"(?<= ){text}(?= )"))
+                   for label, words, priority, text in texts), key=lambda r: -r.priority)
+
+
+def _short_names() -> tuple[re.Pattern, list[str]]:
+    """A pattern with one group for each short name, and the labels of its groups.
+
+    Labels are short names themselves. Names with a version come first, then longer ones.
+    """
+    names = []
+    for label in dict.fromkeys(label for label, *_ in LICENSES):
+        name, _, version = label.rpartition("-")
+        major, dot, minor = version.partition(".")
+        if dot:
+            last = "(?: 0)?" if minor == "0" else f" {minor}"
+            names.append((label, f"{name.replace('-', ' ')} ?(?:version |v)?{major}{last}", 0))
+        else:
+            names.append((label, label.replace("-", " "), 1))
+    names += [(label, name, 1) for label, name in OTHER_NAMES]
+    names.sort(key=lambda n: (n[2], -len(n[1])))
+    any_version = r"(?: ?(?:version |v)?\d{1,2}(?: \d{1,2})?)?"
+    return re.compile("(?:" + "|".join(f"({name}{any_version * free})(?= )" for _, name, free in names) +
+                      ")(?: only| or later)?(?= )"), [label for label, *_ in names]
+
+
+SHORT, SHORT_LABELS = _short_names()
+
+
+def invoked_names(line: str) -> list[tuple[int, int, int, str]]:
+    """Detections (priority, start, end, label) of short names where a license is invoked."""
+    found = []
+    for m in INVOKED.finditer(line):
+        start, at = m.start(), m.end()
+        while name := SHORT.match(line, at):
+            found.append((40 if m[1] else 30, start, name.end(), SHORT_LABELS[name.lastindex - 1]))
+            more = JOINED.match(line, name.end())
+            if not more:
+                break
+            start = at = more.end()
+    return found
 
 
 def unsuppressed(found: list[tuple[int, int, int, str]]) -> list[tuple[int, int, int, str]]:
@@ -183,9 +241,10 @@ def scan_words(words: list[bytes], ordered: list[Rule]) -> tuple[list, list]:
         while at >= 0:
             base.append((index(at + 1), label))
             at = line.find(f" {phrase} ", at + 1)
-    present = {r.keyword: r.keyword in line for r in ordered}
-    found = [(r.priority, m.start(), m.end(), r.label) for r in ordered if present[r.keyword]
+    present = {word for word in {w for r in ordered for w in r.keywords} if word in line}
+    found = [(r.priority, m.start(), m.end(), r.label) for r in ordered if present.issuperset(r.keywords)
              for m in r.pattern.finditer(line)]
+    found += invoked_names(line)
     return sorted(base), [(label, priority, index(start), line.count(" ", start, end) + 1)
                           for priority, start, end, label in unsuppressed(found)]
 
