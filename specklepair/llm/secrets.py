@@ -10,8 +10,11 @@ use, and a battery of tests compares it with uniform draws from that alphabet:
 * the number of runs above and below the middle of the alphabet,
 * serial correlation of neighbouring characters.
 
-A string that fails any test is not random. For those that pass, a second p-value
-says how likely written language of the same length would look as uniform. Since
+A string that fails any test is not random, but a part of it between separators can be, such
+as a key in the path of a URL. For those that pass, a second p-value says how likely written
+text would look as random. The model of written text knows how often letters occur and how
+seldom text changes between lower case, upper case, digits and signs, so keys of narrow
+alphabets stand out at their usual lengths too. Since
 longer strings can give stronger evidence, false discoveries are controlled within
 each band of encoding and length by the Benjamini-Hochberg rule, over all strings of
 the corpus.
@@ -38,6 +41,9 @@ ASSIGN = re.compile(r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x2
 ACCESS = re.compile(r"AKIA[A-Z0-9]{12,}")
 HEX = re.compile(r"[0-9a-f]{32,}")
 CANDIDATE = re.compile(r"[A-Za-z0-9+/_-]{20,}={0,2}")
+LEAST_LENGTH = 20
+#: Signs of the two base64 alphabets; either kind separates strings that hold the other.
+SEPARATORS = (re.compile("[+/]"), re.compile("[_-]"))
 
 #: Encodings from the narrowest alphabet to the widest; the first that fits is inferred.
 ALPHABETS = {
@@ -62,16 +68,16 @@ SCHEMA = ("doc_id long, n_assign long, n_access long, n_hex long, base_sha256 st
           "found array<struct<start:int,stop:int,band:string,step:int>>")
 
 
-def _excess(alphabet: str) -> float:
-    """How far written text is from uniform in an alphabet: K * sum(q^2) - 1."""
-    share = np.array([ENGLISH[ord(c.lower()) - 97] * (0.1 if c.isupper() else 1)
-                      if c.isalpha() else 1.0 for c in alphabet])
-    share /= share.sum()
-    return float(len(alphabet) * (share ** 2).sum() - 1)
-
-
 CODES = {name: {c: i for i, c in enumerate(a)} for name, a in ALPHABETS.items()}
-EXCESS = {name: _excess(a) for name, a in ALPHABETS.items()}
+#: For each ASCII character its class (lower case, upper case, digit, sign) and the logarithm of its
+#: share in written text of that class.
+CLASS = np.array([0 if chr(c).islower() else 1 if chr(c).isupper() else 2 if chr(c).isdigit() else 3
+                  for c in range(128)])
+LOG_SHARE = np.log([ENGLISH[ord(chr(c).lower()) - 97] / sum(ENGLISH) if chr(c).isalpha() else
+                    0.1 if chr(c).isdigit() else 0.25 for c in range(128)])
+#: How often written text changes class from one character to the next: hardly ever in plain words
+#: and numbers, more often in names of several parts. Either is as likely.
+CHANGES = (0.001, 0.25)
 
 
 def infer_encoding(token: str) -> str | None:
@@ -84,13 +90,28 @@ def _upper_tail(z: float) -> float:
     return 0.5 * math.erfc(z / math.sqrt(2))
 
 
+def written_chance(token: str, encoding: str) -> float:
+    """P-value of a string as written text.
+
+    The test statistic is how much likelier the string is under uniform draws from its alphabet than
+    in written text. Written text exceeds a ratio of t with a chance of 1 / t at most, for
+    each of the alphabets that could have been inferred.
+    """
+    codes = np.frombuffer(token.encode("ascii"), np.uint8)
+    kinds = CLASS[codes]
+    changed = int((kinds[1:] != kinds[:-1]).sum())
+    same = len(codes) - 1 - changed
+    written = float(LOG_SHARE[codes].sum()) + np.logaddexp(*[
+        changed * math.log(c / 3) + same * math.log(1 - c) for c in CHANGES]) - math.log(2)
+    ratio = -len(codes) * math.log(len(ALPHABETS[encoding])) - written
+    return math.exp(min(0.0, math.log(len(ALPHABETS)) - ratio))
+
+
 def battery(token: str, encoding: str) -> tuple[float, float]:
     """(p_random, p_written) of a string.
 
     p_random: smallest p-value of the three tests against uniform draws, times three.
-    p_written: chance that written text of this length has so uniform characters
-    (the chi-squared statistic of text is noncentral; its lower tail is taken from the
-    normal approximation).
+    p_written: see ``written_chance``.
     """
     codes = np.array([CODES[encoding][c] for c in token], dtype=float)
     n, k = len(codes), len(CODES[encoding])
@@ -109,9 +130,30 @@ def battery(token: str, encoding: str) -> tuple[float, float]:
     total = float((centred ** 2).sum())
     serial = 2 * _upper_tail(abs(float((centred[1:] * centred[:-1]).sum()) / total * math.sqrt(n))) \
         if total else 0.0
-    shift = n * EXCESS[encoding]
-    written = _upper_tail((df + shift - chi) / math.sqrt(2 * (df + 2 * shift)))
-    return min(1.0, 3 * min(uniformity, runs, serial)), written
+    return min(1.0, 3 * min(uniformity, runs, serial)), written_chance(token, encoding)
+
+
+def random_parts(token: str, least_random: float, start: int = 0) -> list[tuple[int, int, str, int]]:
+    """Random-looking parts of a string as (start, end, band, step): all of it, or else those
+    between separators. Of the two kinds of separators, the one that sets the least written-like
+    part free is used."""
+    if len(token) < LEAST_LENGTH:
+        return []
+    encoding = infer_encoding(token)
+    if encoding:
+        uniform, written = battery(token, encoding)
+        if uniform >= least_random:
+            step = min(STEPS, int(-10 * math.log10(max(written, 1e-300))))
+            return [(start, start + len(token), f"{encoding}:{int(math.log2(len(token)))}", step)]
+    best: list[tuple[int, int, str, int]] = []
+    for signs in SEPARATORS:
+        if signs.search(token):
+            found, at = [], 0
+            for part in signs.split(token):
+                found += random_parts(part, least_random, start + at)
+                at += len(part) + 1
+            best = max(best, found, key=lambda f: max((x[3] for x in f), default=-1))
+    return best
 
 
 def scan_text(text: str, least_random: float) -> tuple[list, list]:
@@ -122,14 +164,12 @@ def scan_text(text: str, least_random: float) -> tuple[list, list]:
     base.sort()
     found = []
     for m in CANDIDATE.finditer(text):
-        token = m[0].rstrip("=")
-        encoding = infer_encoding(token)
-        if encoding is None or any(s < m.end() and m.start() < e for s, _, e in base):
+        if any(s < m.end() and m.start() < e for s, _, e in base):
             continue
-        uniform, written = battery(token, encoding)
-        if uniform >= least_random:
-            step = min(STEPS, int(-10 * math.log10(max(written, 1e-300))))
-            found.append((m.start(), m.end(), f"{encoding}:{int(math.log2(len(token)))}", step))
+        token = m[0].rstrip("=")
+        for start, stop, band, step in random_parts(token, least_random):
+            # padding belongs to the part before it
+            found.append((m.start() + start, m.end() if stop == len(token) else m.start() + stop, band, step))
     return base, found
 
 
