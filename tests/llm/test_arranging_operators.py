@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 import corpus_pipeline
 from specklepair.llm import extraction, mixing, quality, sharding
 from specklepair.llm.chat import chat_digests, format_conversations, parse_chat
-from specklepair.llm.fingerprints import likeness, with_fingerprint
+from specklepair.llm.fingerprints import likeness, links, sketch, with_fingerprint
 
 
 def corpus(spark, n=300, seed=1):
@@ -162,13 +162,26 @@ def test_fingerprints_follow_overlap(spark):
     words = [str(draw.randrange(10 ** 6)) for _ in range(1000)]
     texts = [" ".join(words), " ".join(words), " ".join(words[500:]), " ".join(words[::-1]), "one two", "", None]
     table = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
-    prints = {r["doc_id"]: r["p"] for r in with_fingerprint(table, "text", "p").collect()}
-    assert prints[0] == prints[1] and len(prints[0]) == 64 and len(prints[4]) == 1 and prints[5] == prints[6] == []
-    like = lambda a, b: spark.createDataFrame([(prints[a], prints[b])], "a array<int>, b array<int>").select(
-        likeness(F.col("a"), F.col("b"))).first()[0]
+    rows = with_fingerprint(table, "text", "p").select("doc_id", "p", sketch(F.col("p")).alias("short")).collect()
+    prints = {r["doc_id"]: r["p"] for r in rows}
+    short = {r["doc_id"]: r["short"] for r in rows}
+    assert prints[0] == prints[1] and len(short[0]) == 64 and len(prints[4]) == 1 and prints[5] == prints[6] == []
+    like = lambda a, b: spark.createDataFrame([(prints[a], prints[b])], "a array<long>, b array<long>").select(
+        likeness(links(F.col("a")), links(F.col("b")))).first()[0]
     assert like(0, 1) == 1.0 and 0.3 < like(0, 2) < 0.7 and like(0, 3) < 0.1 and like(5, 6) == 1.0
 
 
+def test_short_passage_of_long_texts_is_found(spark):
+    draw = random.Random(6)
+    passage, *texts = ([str(draw.randrange(10 ** 9)) for _ in range(n)] for n in (60, 20_000, 20_000, 20_000))
+    first, second, other = texts[0] + passage, passage + texts[1], texts[2]
+    table = spark.createDataFrame([(" ".join(first), " ".join(second), " ".join(other))], "a string, b string, c string")
+    for name in "abc":
+        table = with_fingerprint(table, name, f"p{name}").withColumn(f"l{name}", links(F.col(f"p{name}")))
+    shared, none = table.select(likeness(F.col("la"), F.col("lb")), likeness(F.col("la"), F.col("lc"))).first()
+    assert 0.0005 < shared < 0.003 and none == 0
+
+
 def labeled(spark):
     docs = corpus(spark, 1500, 9)
     bad = F.col("doc_id") % 5 == 4
