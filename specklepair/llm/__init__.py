@@ -13,6 +13,9 @@ job that applies it to the tables of a data folder:
 * ``mixing``           -- weighted mixing of sources to token budgets
 * ``fingerprints``     -- closed-syncmer fingerprints of documents
 * ``quality``          -- importance resampling toward known good documents
+* ``merkle``           -- one digest that vouches for every document, with proofs
+* ``hard_negatives``   -- vectors of another label that score nearly as high as a positive
+* ``resemblance``      -- groups of documents that share most of their word shingles
 
 ``common`` holds what they share.
 """
