@@ -9,10 +9,12 @@ Equal sets are one node. Nodes whose registers agree in a whole band are candida
 
 * First each node is compared with the smallest node of each of its bands. In a large group
   of near copies that links nearly all of them, without forming the group's pairs.
-* Bands that still hold unlinked nodes are then compared block by block.
+* Bands that still hold several groups are then compared block by block. Groups that may be
+  near form a family, and a family's sets are compared exactly, again block by block, but for
+  nodes that are linked already.
 
 Both times the likelihood of all registers together, given the sizes of the sets, rules out
-pairs that can hardly resemble each other enough. The rest are confirmed on their full sets.
+pairs that can hardly resemble each other enough, and links are confirmed on full sets.
 """
 
 from __future__ import annotations
@@ -37,7 +39,9 @@ FACTORS = np.random.default_rng(7).integers(0, 2 ** 63, REGISTERS, np.uint64) *
 #: Log-likelihood by which a smaller resemblance must be ahead to rule a pair out. The registers
 #: of a pair at the threshold do this about once in 100 million times.
 DOUBT = 16.0
-SLICE, BLOCK = 1024, 1024
+SLICE = 1024
+#: Most nodes of a band, and about the most shingles of a family, that a task compares at a time.
+BLOCK, BLOCK_SHINGLES = 1024, 500_000
 
 
 def _mixed(codes: np.ndarray) -> np.ndarray:
@@ -132,53 +136,135 @@ def _likely(percent: int):
     return run
 
 
-def _unlinked(percent: int):
+class Groups:
+    """Groups of the rows of a block, which links between the rows merge."""
+
+    def __init__(self, *names: pd.Series):
+        self.names, self.named = np.unique(np.concatenate([n.to_numpy() for n in names]), return_inverse=True)
+        self.merged = np.arange(len(self.names))
+
+    def others(self, row: int, start: int) -> np.ndarray:
+        """Whether each row from ``start`` on is in another group than ``row``."""
+        now = self.merged[self.named]
+        return now[start:] != now[row]
+
+    def link(self, row: int, others: np.ndarray) -> None:
+        if len(others):
+            joined = np.unique(self.merged[self.named[np.append(others, row)]])
+            self.merged[np.isin(self.merged, joined)] = joined[0]
+
+    def links(self) -> pd.DataFrame:
+        """Each merged group with the first one of those it is merged with."""
+        moved = np.flatnonzero(self.merged != np.arange(len(self.names)))
+        return pd.DataFrame({"src": self.names[moved], "dst": self.names[self.merged[moved]]})
+
+
+def _sides(key: tuple, block: pd.DataFrame) -> tuple[pd.DataFrame, pd.DataFrame, Groups, int]:
+    """Left and right rows of a pair of blocks, their groups, and where those of the right begin."""
+    left, right = block[block["block"] == key[1]], block[block["block"] == key[2]]
+    return (left, right, Groups(left["comp"]), 0) if key[1] == key[2] else (
+        left, right, Groups(left["comp"], right["comp"]), len(left))
+
+
+def _likely_links(percent: int):
     def run(key: tuple, block: pd.DataFrame) -> pd.DataFrame:
-        """Pairs of a block's left and right rows that are in different groups and may be near."""
-        left, right = block[block["part"] == key[1]], block[block["part"] == key[2]]
-        b, sizes = _steps(right["registers"]), right["size"].to_numpy()
-        nodes, groups = right["node"].to_numpy(), right["comp"].to_numpy()
-        out = []
-        for node, group, size, steps in zip(left["node"], left["comp"], left["size"], left["registers"]):
-            a = np.frombuffer(steps, np.uint16)
-            other = np.flatnonzero((groups != group) & ((nodes > node) | (key[1] != key[2])))
+        """Links between groups of which some rows may be near by their registers."""
+        left, right, groups, start = _sides(key, block)
+        steps, sizes = _steps(right["registers"]), right["size"].to_numpy()
+        for i, (size, own) in enumerate(zip(left["size"], left["registers"])):
+            other = np.flatnonzero(groups.others(i, start))
             if len(other):
-                near = other[may_resemble((a > b[other]).sum(axis=1), (a < b[other]).sum(axis=1),
-                                          np.full(len(other), size), sizes[other], percent)]
-                out += [(min(node, n), max(node, n)) for n in nodes[near]]
-        return pd.DataFrame(out, columns=["a", "b"])
+                a, b = np.frombuffer(own, np.uint16), steps[other]
+                near = may_resemble((a > b).sum(axis=1), (a < b).sum(axis=1), np.full(len(other), size),
+                                    sizes[other], percent)
+                groups.link(i, other[near] + start)
+        return groups.links()
     return run
 
 
-def _candidates(members: DataFrame, nodes: DataFrame, groups: DataFrame, percent: int) -> DataFrame:
-    """Pairs (a, b) of different groups that share a band and may be near.
+def _exact_links(percent: int):
+    def run(key: tuple, block: pd.DataFrame) -> pd.DataFrame:
+        """Links between groups of which some sets are near."""
+        left, right, groups, start = _sides(key, block)
+        sizes = right["shingles"].map(len).to_numpy()
+        listed = np.concatenate(right["shingles"].to_list())
+        order = np.argsort(listed, kind="stable")
+        listed, owner = listed[order], np.repeat(np.arange(len(right)), sizes)[order]
+        for i, own in enumerate(left["shingles"]):
+            other = groups.others(i, start)
+            if other.any():
+                first = np.searchsorted(listed, own)
+                runs = np.searchsorted(listed, own, "right") - first
+                places = np.repeat(first - (runs.cumsum() - runs), runs) + np.arange(runs.sum())
+                common = np.bincount(owner[places], minlength=len(right))
+                near = other & (100 * common >= percent * (len(own) + sizes - common))
+                groups.link(i, np.flatnonzero(near) + start)
+        return groups.links()
+    return run
+
 
-    ``members``: band, node. ``groups``: node, comp; nodes without a row are groups of their own.
+def _in_pairs(rows: DataFrame, group: str, run) -> DataFrame:
+    """``run`` on every pair of blocks of a group, but for pairs within one settled set.
+
+    ``rows``: group, settled (blocks that share it hold one linked group; null for others), block.
+    """
+    blocks = rows.select(group, "settled", "block").distinct()
+    left = blocks.select(group, F.col("settled").alias("own"), F.col("block").alias("left"))
+    met = (left.join(blocks.withColumnRenamed("block", "right"), group)
+           .where((F.col("left") <= F.col("right")) & ~F.coalesce(F.col("own") == F.col("settled"), F.lit(False)))
+           .select(group, "left", "right", F.explode(F.array_distinct(F.array("left", "right"))).alias("block")))
+    return rows.join(met, [group, "block"]).groupBy(group, "left", "right").applyInPandas(run, "src binary, dst binary")
+
+
+def _likely_in_bands(members: DataFrame, sketches: DataFrame, groups: DataFrame, percent: int) -> DataFrame:
+    """Links (src, dst) of groups that hold nodes which share a band and may be near.
+
+    ``members``: band, node. ``groups``: node, comp.
     """
-    placed = (members.join(groups, "node", "left").withColumn("comp", F.coalesce("comp", "node")))
-    mixed = placed.groupBy("band").agg(F.count(F.lit(1)).alias("n"), F.bit_xor(F.xxhash64("node")).alias("same"),
-                                       F.min("comp").alias("low"), F.max("comp").alias("high")).where("low != high")
-    # of bands that hold the same nodes one is enough
+    placed = members.join(groups, "node")
+    # a band's first node was compared with all others; of bands that hold the same nodes one is enough
+    mixed = placed.groupBy("band").agg(
+        F.count(F.lit(1)).alias("n"), F.bit_xor(F.xxhash64("node")).alias("same"),
+        F.min("comp").alias("low"), F.max("comp").alias("high")).where("low != high and n > 2")
     bands = mixed.groupBy("n", "same").agg(F.min("band").alias("band"))
     parts = F.ceil(F.col("n") / BLOCK).cast("int")
-    dealt = (placed.join(bands.select("band", parts.alias("parts")), "band").join(nodes, "node")
-             .withColumn("part", F.pmod(F.xxhash64("node"), F.col("parts")).cast("int"))
-             .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("parts") - 1))))
-    return (dealt.groupBy("band", F.least("part", "other").alias("left"), F.greatest("part", "other").alias("right"))
-            .applyInPandas(_unlinked(percent), "a binary, b binary").distinct())
-
-
-def _confirmed(pairs: DataFrame, docs: DataFrame, nodes: DataFrame, words: int, percent: int) -> DataFrame:
-    """The ``pairs`` whose full sets resemble each other by ``percent`` hundredths or more."""
-    wanted = pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct()
-    texts = saved(nodes.join(wanted, "node", "left_semi").select("node", F.col("row.doc_id").alias("id"), "row.hash"))
-    found = docs.select(F.col("doc_id").alias("own"), "text_hash", "text").join(
-        small_side(texts), F.col("own").eqNullSafe(F.col("id")) & (F.col("text_hash") == F.col("hash")))
-    sets = saved(found.select("node", "text").mapInPandas(_sets(words), "node binary, shingles array<bigint>")
-                 .dropDuplicates(["node"]))
+    rows = placed.join(bands.select("band", parts.alias("parts")), "band").join(sketches, "node").withColumn(
+        "block", F.pmod(F.xxhash64("node"), F.col("parts")).cast("int")).withColumn(
+        "settled", F.lit(None).cast("binary"))
+    return _in_pairs(rows, "band", _likely_links(percent))
+
+
+def _exact_in_families(maybe: DataFrame, sets, groups: DataFrame, percent: int) -> DataFrame:
+    """Links (src, dst) of groups that hold near sets, looked for among groups that ``maybe`` connects.
+
+    ``groups``: node, comp, size. ``sets`` gives the full sets of nodes.
+    """
+    families = _grouped(maybe).select(F.col("comp").alias("family"), F.col("node").alias("comp"))
+    placed = saved(groups.join(families, "comp").select("node", "family", "comp", "size"))
+    # large groups get blocks of their own, which need no comparison with each other
+    weights = placed.groupBy("family", "comp").agg(F.sum("size").alias("weight")).withColumn(
+        "settled", F.when(F.col("weight") >= BLOCK_SHINGLES, F.col("comp")))
+    pools = weights.groupBy("family", "settled").agg(F.ceil(F.sum("weight") / BLOCK_SHINGLES).alias("parts"))
+    dealt = (placed.join(weights.drop("weight"), ["family", "comp"])
+             .join(pools.select(F.col("family").alias("f"), F.col("settled").alias("s"), "parts"),
+                   (F.col("family") == F.col("f")) & F.col("settled").eqNullSafe(F.col("s"))).drop("f", "s"))
+    part = F.pmod(F.xxhash64("node"), F.col("parts")).cast("string")
+    rows = dealt.withColumn("block", F.concat_ws(":", F.hex("settled"), part)).join(sets(placed.select("node")), "node")
+    return _in_pairs(rows.select("family", "settled", "block", "node", "comp", "shingles"), "family",
+                     _exact_links(percent))
+
+
+def _grouped(edges: DataFrame) -> DataFrame:
+    """(node, comp) for all nodes with a link."""
+    return connected_components(edges.select(F.explode(F.array("src", "dst")).alias("node")).distinct(), edges)
+
+
+def _near_pairs(pairs: DataFrame, sets, percent: int) -> DataFrame:
+    """The ``pairs`` (a, b) whose full sets resemble each other by ``percent`` hundredths or more."""
+    found = saved(sets(pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct()))
     both = F.size(F.array_intersect("x", "y"))
-    return (pairs.join(sets.select(F.col("node").alias("a"), F.col("shingles").alias("x")), "a")
-            .join(sets.select(F.col("node").alias("b"), F.col("shingles").alias("y")), "b")
+    return (pairs.join(found.select(F.col("node").alias("a"), F.col("shingles").alias("x")), "a")
+            .join(found.select(F.col("node").alias("b"), F.col("shingles").alias("y")), "b")
             .where(100 * both >= percent * (F.size("x") + F.size("y") - both))
             .select(F.col("a").alias("src"), F.col("b").alias("dst")))
 
@@ -208,18 +294,23 @@ def resembling_groups(docs: DataFrame, words: int = 5, percent: int = 80) -> Dat
                             F.col("registers").alias(f"registers_{end}")) for end in "ab"]
     first = members.where("node != a").select("a", F.col("node").alias("b")).distinct()
     likely = saved(first.join(ends[0], "a").join(ends[1], "b").mapInPandas(_likely(percent), "a binary, b binary"))
-    links = saved(_confirmed(likely, texts, nodes, words, percent))
-
-    def grouped(edges: DataFrame) -> DataFrame:
-        linked = edges.select(F.explode(F.array("src", "dst")).alias("node")).distinct()
-        return connected_components(linked, edges)
 
-    more = saved(_candidates(members.select("band", "node"), sketches, grouped(links), percent)
-                 .join(likely, ["a", "b"], "left_anti"))
-    groups = grouped(saved(links.unionByName(_confirmed(more, texts, nodes, words, percent))))
+    def sets(wanted: DataFrame) -> DataFrame:
+        """Full sets (node, shingles) of the ``wanted`` nodes, from their texts."""
+        asked = small_side(saved(nodes.join(wanted, "node", "left_semi").select(
+            "node", F.col("row.doc_id").alias("id"), "row.hash")))
+        found = texts.join(asked, F.col("doc_id").eqNullSafe(F.col("id")) & (F.col("text_hash") == F.col("hash")))
+        return found.select("node", "text").mapInPandas(
+            _sets(words), "node binary, shingles array<bigint>").dropDuplicates(["node"])
+
+    linked = _grouped(saved(_near_pairs(likely, sets, percent)))
+    groups = saved(nodes.join(linked, "node", "left").select("node", F.coalesce("comp", "node").alias("comp"), "size"))
+    maybe = saved(_likely_in_bands(members.select("band", "node"), sketches, groups.drop("size"), percent))
+    more = _grouped(saved(_exact_in_families(maybe, sets, groups, percent)))
+    groups = groups.join(more.select(F.col("node").alias("comp"), F.col("comp").alias("whole")), "comp", "left").select(
+        "node", F.coalesce("whole", "comp").alias("comp"))
     lowest = nodes.join(groups, "node").groupBy("comp").agg(F.min("least").alias("lowest"))
-    named = nodes.join(groups, "node", "left").join(lowest, "comp", "left").select(
-        "node", F.coalesce("lowest", "least").alias("component"))
+    named = groups.join(lowest, "comp").select("node", F.col("lowest").alias("component"))
     return rows.join(small_side(saved(named)), "node", "left").select(
         "doc_id", F.col("size").alias("n_shingles"), F.coalesce("component", "doc_id").alias("component_id"))
 
