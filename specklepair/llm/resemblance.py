@@ -41,7 +41,7 @@ FACTORS = np.random.default_rng(7).integers(0, 2 ** 63, REGISTERS, np.uint64) *
 DOUBT = 16.0
 SLICE = 1024
 #: Most nodes of a band, and about the most shingles of a family, that a task compares at a time.
-BLOCK, BLOCK_SHINGLES = 1024, 500_000
+BLOCK, BLOCK_SHINGLES = 4096, 500_000
 
 
 def _mixed(codes: np.ndarray) -> np.ndarray:
@@ -203,17 +203,19 @@ def _exact_links(percent: int):
     return run
 
 
-def _in_pairs(rows: DataFrame, group: str, run) -> DataFrame:
+def _in_pairs(rows: DataFrame, group: str, contents: DataFrame, run) -> DataFrame:
     """``run`` on every pair of blocks of a group, but for pairs within one settled set.
 
-    ``rows``: group, settled (blocks that share it hold one linked group; null for others), block.
+    ``rows``: group, settled (blocks that share it hold one linked group; null for others), block,
+    node and comp. ``contents`` holds what is compared, by node; it joins last, to be shuffled once.
     """
     blocks = rows.select(group, "settled", "block").distinct()
     left = blocks.select(group, F.col("settled").alias("own"), F.col("block").alias("left"))
     met = (left.join(blocks.withColumnRenamed("block", "right"), group)
            .where((F.col("left") <= F.col("right")) & ~F.coalesce(F.col("own") == F.col("settled"), F.lit(False)))
            .select(group, "left", "right", F.explode(F.array_distinct(F.array("left", "right"))).alias("block")))
-    return rows.join(met, [group, "block"]).groupBy(group, "left", "right").applyInPandas(run, "src binary, dst binary")
+    dealt = rows.select(group, "block", "node", "comp").join(met, [group, "block"]).join(contents, "node")
+    return dealt.groupBy(group, "left", "right").applyInPandas(run, "src binary, dst binary")
 
 
 def _likely_in_bands(members: DataFrame, sketches: DataFrame, groups: DataFrame, percent: int) -> DataFrame:
@@ -228,10 +230,10 @@ def _likely_in_bands(members: DataFrame, sketches: DataFrame, groups: DataFrame,
         F.min("comp").alias("low"), F.max("comp").alias("high")).where("low != high and n > 2")
     bands = mixed.groupBy("n", "same").agg(F.min("band").alias("band"))
     parts = F.ceil(F.col("n") / BLOCK).cast("int")
-    rows = placed.join(bands.select("band", parts.alias("parts")), "band").join(sketches, "node").withColumn(
+    rows = placed.join(bands.select("band", parts.alias("parts")), "band").withColumn(
         "block", F.pmod(F.xxhash64("node"), F.col("parts")).cast("int")).withColumn(
         "settled", F.lit(None).cast("binary"))
-    return _in_pairs(rows, "band", _likely_links(percent))
+    return _in_pairs(rows, "band", sketches, _likely_links(percent))
 
 
 def _exact_in_families(maybe: DataFrame, sets, groups: DataFrame, percent: int) -> DataFrame:
@@ -249,9 +251,8 @@ def _exact_in_families(maybe: DataFrame, sets, groups: DataFrame, percent: int)
              .join(pools.select(F.col("family").alias("f"), F.col("settled").alias("s"), "parts"),
                    (F.col("family") == F.col("f")) & F.col("settled").eqNullSafe(F.col("s"))).drop("f", "s"))
     part = F.pmod(F.xxhash64("node"), F.col("parts")).cast("string")
-    rows = dealt.withColumn("block", F.concat_ws(":", F.hex("settled"), part)).join(sets(placed.select("node")), "node")
-    return _in_pairs(rows.select("family", "settled", "block", "node", "comp", "shingles"), "family",
-                     _exact_links(percent))
+    rows = dealt.withColumn("block", F.concat_ws(":", F.hex("settled"), part))
+    return _in_pairs(rows, "family", sets(placed.select("node")), _exact_links(percent))
 
 
 def _grouped(edges: DataFrame) -> DataFrame:
