@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from specklepair.operators import descriptors as D
 from specklepair.operators import images as I
+from specklepair.operators.catalogue import noise_catalogue
 from specklepair.operators.image_reports import descriptor_drift, descriptor_outliers, \
     descriptor_quantiles, duplicate_images, image_quality_report, late_file_report
 from specklepair.operators.neighbors import approximate_neighbors, nearest_descriptor_neighbors
@@ -76,6 +77,11 @@ def approximate_neighbours(spark: SparkSession, folder: str) -> DataFrame:
     return approximate_neighbors(D.full_descriptor(images(spark, folder)).checkpoint())
 
 
+def noise_kinds(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
+    """Kind of noise of every readable 2-D image; the catalogue is kept for later images."""
+    return noise_catalogue(D.full_descriptor(images(spark, folder)), output or output_path(spark, "noise_catalogue"))
+
+
 def descriptor_percentiles(spark: SparkSession, folder: str) -> DataFrame:
     return descriptor_quantiles(D.full_descriptor(images(spark, folder)))
 

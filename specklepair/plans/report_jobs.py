@@ -5,12 +5,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from specklepair.operators import blending as B
 from specklepair.operators import compare as C
 from specklepair.operators import graph as G
 from specklepair.operators import manifest as M
 from specklepair.operators import scores as S
 from specklepair.operators.descriptors import pixel_moments
 from specklepair.operators.pairs import image_info
+from specklepair.operators.partners import infer_labels
 from specklepair.plans.common import images, manifest, output_path
 from specklepair.sources.manifest import READ_PAIRS_SQL, READ_PREDICTIONS_SQL, read_predictions
 from specklepair.sources.sinks import write_labeled_pairs, write_submission
@@ -107,6 +109,22 @@ def averaged_views(spark: SparkSession, folder: str) -> DataFrame:
     return S.average_views(scores(spark, folder))
 
 
+def blended_submission(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
+    """Submission with the best mix of forest and boosted scores; the loss of every weight is
+    written beside it."""
+    path = output or output_path(spark, "blended")
+    rows = B.both_scores(manifest(spark, folder), scores(spark, folder)).checkpoint()
+    losses = B.weight_losses(rows).checkpoint()
+    losses.write.parquet(f"{path}/weight_losses")
+    blended = B.blend(rows, B.best_weight(losses))
+    write_submission(blended, f"{path}/submission")
+    return blended
+
+
+def labels_from_partners(spark: SparkSession, folder: str) -> DataFrame:
+    return infer_labels(manifest(spark, folder))
+
+
 def soft_voted(spark: SparkSession, folder: str) -> DataFrame:
     return S.soft_vote_scores(scores(spark, folder))
 
