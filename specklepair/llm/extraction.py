@@ -44,7 +44,8 @@ HIDDEN = "\0"
 
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 #: Elements whose content is not markup.
-RAW = frozenset("script style textarea title noscript template iframe svg math object xmp noembed".split())
+RAW = frozenset("script style textarea title noscript template iframe svg object xmp noembed".split())
+RAW_END = {name: re.compile(rf"</{name}(?=[\s/>])[^>]*+>?", re.IGNORECASE) for name in RAW}
 BLOCK = frozenset("address article aside blockquote body caption dd details div dl dt fieldset figcaption figure "
                   "footer form h1 h2 h3 h4 h5 h6 header hr html legend li main menu nav ol p pre section summary "
                   "table tbody td tfoot th thead tr ul".split())
@@ -53,7 +54,7 @@ ENDS_P = BLOCK - {"body", "html", "caption", "tbody", "td", "tfoot", "th", "thea
 ENDS = {"li": {"li"}, "dd": {"dd", "dt"}, "dt": {"dd", "dt"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"},
         "th": {"td", "th"}, "option": {"option"}}
 #: Elements, and words in their class, id or role, that mark what is not the article.
-ASIDE = frozenset("nav header footer aside form button select dialog head menu".split())
+ASIDE = frozenset("nav header footer aside button select dialog head menu".split())
 NOISE = re.compile(
     r"(?:^|[\s_-])(?<!\bhas[_-])(?<!\bno[_-])(?<!\bwith[_-])(?<!\bwithout[_-])(?:ads?|advert\w*|sponsor\w*|promo\w*|banner|nav\w*|menu|breadcrumbs?|header|masthead|footer|"
     r"side-?bar|aside|widget|cookies?|consent|gdpr|notices?|alert|popup|modal|overlay|newsletter|subscri\w*|sign-?up|"
@@ -65,6 +66,8 @@ TEXTUAL = frozenset("p h1 h2 h3 h4 h5 h6 li dt dd blockquote pre td th figcaptio
 ROOTS = ("article", "main", "html", "body", "div", "section", "table", "tbody", "tr", "td")
 #: Distinct pages that a host needs before an unchanged node counts as template.
 LEAST_PAGES = 3
+#: Block elements nested deeper than this count as part of the one at this depth.
+DEEPEST = 100
 VARIES = -1
 
 
@@ -84,22 +87,21 @@ def walk(page: str) -> Iterator[tuple[str, str, str]]:
     """(event, name, label) of a page: open, close and text events, void elements skipped.
 
     For text the name is the text with character references decoded. Elements that HTML ends
-    by itself are closed; stray end tags are ignored.
+    by itself are closed; stray end tags are ignored. The content of a raw element is jumped over,
+    so that a '<' in a script is not read as markup. An article's own header is a plain block.
     """
     stack: list[str] = []
-    skip = ""
-    for m in TOKEN.finditer(page):
+    at = 0
+    while at < len(page):
+        m = TOKEN.match(page, at)
+        at = m.end()
         closing, name, rest = m[1], m[2], m[3]
         if name is None:
-            cut_off = m.end() == len(page) and re.match("</?[a-zA-Z]", m[0])
-            if not skip and not cut_off and not m[0].startswith(("<!", "<?")):
+            cut_off = at == len(page) and re.match("</?[a-zA-Z]", m[0])
+            if not cut_off and not m[0].startswith(("<!", "<?")):
                 yield "text", html.unescape(m[0]), ""
             continue
         name = name.lower()
-        if skip:
-            if closing and name == skip:
-                skip = ""
-            continue
         if closing:
             if name in stack:
                 while True:
@@ -111,7 +113,9 @@ def walk(page: str) -> Iterator[tuple[str, str, str]]:
                 yield "break", "p", ""
             continue
         if name in RAW:
-            skip = "" if rest.endswith("/") and name in ("svg", "math") else name
+            if not (rest.endswith("/") and name == "svg"):
+                end = RAW_END[name].search(page, at)
+                at = end.end() if end else len(page)
             continue
         if name in VOID:
             yield "break" if name == "hr" else "space", name, ""
@@ -120,8 +124,10 @@ def walk(page: str) -> Iterator[tuple[str, str, str]]:
         while stack and (stack[-1] in ends or "p" in ends and stack[-1] not in BLOCK and "p" in stack and
                          not BLOCK.intersection(stack[len(stack) - stack[::-1].index("p"):])):
             yield "close", stack.pop(), ""
+        own_header = name == "header" and "article" in stack
         stack.append(name)
-        label = " ".join(a or b or c for a, b, c in NAMED.findall(rest)) if rest else ""
+        label = " ".join(a or b or c for a, b, c in NAMED.findall(rest)) if rest and not own_header else ""
+        name = "div" if own_header else name
         yield "open", name, label + HIDDEN if rest and is_hidden(rest) else label
     while stack:
         yield "close", stack.pop(), ""
@@ -133,8 +139,8 @@ def is_noise(name: str, label: str) -> bool:
 
 
 def looks_like_noise(name: str, label: str) -> bool:
-    """Whether an element's class, id or role names something else than content."""
-    return bool(label) and name not in ("html", "body", "main", "article") and bool(NOISE.search(label))
+    """Whether an element's class, id or role names something else than content, or it is a form."""
+    return name == "form" or bool(label) and name not in ("html", "body", "main", "article") and bool(NOISE.search(label))
 
 
 class Node:
@@ -190,7 +196,7 @@ def page_tree(page: str) -> Node:
             if quiet or is_noise(name, label):
                 quiet += 1
                 marks.append("quiet")
-            elif name in BLOCK or looks_like_noise(name, label):
+            elif len(path) < DEEPEST and (name in BLOCK or looks_like_noise(name, label)):
                 node = Node(f"{name}.{label}" if label else name, pages=number)
                 path[-1].children.append(node)
                 path.append(node)
@@ -356,8 +362,9 @@ def main_text(page: str | None, wrapper: dict | None) -> str:
         elif event == "break":
             flush()
         elif event == "open":
-            path = f"{paths[-1]}/{name}.{label}" if label else f"{paths[-1]}/{name}"
-            noise = not quiet and looks_like_noise(name, label)
+            deep = len(paths) >= DEEPEST
+            path = paths[-1] if deep else f"{paths[-1]}/{name}.{label}" if label else f"{paths[-1]}/{name}"
+            noise = not quiet and not deep and looks_like_noise(name, label)
             if quiet or is_noise(name, label) or noise and path not in kept:
                 if not quiet and name in BLOCK:
                     flush()
@@ -367,7 +374,7 @@ def main_text(page: str | None, wrapper: dict | None) -> str:
                 if name in BLOCK:
                     flush()
                 paths.append(path)
-                own.append(([], []) if path in fixed else None)
+                own.append(([], []) if path in fixed and not deep else None)
                 depth += path == root
                 marks.append("block")
             else:
