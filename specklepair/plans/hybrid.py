@@ -80,6 +80,35 @@ def predict_test_pairs(spark: SparkSession, folder: str, model_path: str | None
             .select("row_id", F.col("label_pred").alias("label")))
 
 
+def score_saved(spark: SparkSession, man: DataFrame, imgs: DataFrame, model_path: str, output: str) -> DataFrame:
+    """Probabilities and labels of the test rows by an ensemble that an earlier job saved.
+
+    Nothing is fitted and no label is read. A missing or incomplete ensemble stops the job
+    before anything is written.
+    """
+    ensemble = models.HybridEnsemble.load(spark, model_path)
+    test = man.where(F.col("split") == "test").withColumn("label", F.lit(None).cast("int"))
+    scored = ensemble.probability(hybrid_features(test, imgs)).select(
+        "row_id", F.col("p_forest").alias("probability_forest"), F.col("p_boosted").alias("probability_boosted"),
+        "probability", F.col("label_pred").alias("label"))
+    ids = test.select("row_id", format_pair_id(F.col("id_noise_1"), F.col("id_noise_2")).alias("id_pair"))
+    preds = ids.join(scored, "row_id").checkpoint()
+    write_submission(preds, output)
+    return preds.orderBy("row_id")
+
+
+def score_with_saved_ensemble(spark: SparkSession, folder: str, model_path: str | None = None,
+                              output: str | None = None) -> DataFrame:
+    """Submission by a saved ensemble; without ``model_path`` one is fitted and saved first, and
+    scoring goes on in a new session that knows only its path."""
+    if model_path is None:
+        model_path = output_path(spark, "hybrid_model")
+        fit_ensemble(features_for(spark, folder)).save(model_path)
+    fresh = spark.newSession()
+    return score_saved(fresh, manifest(fresh, folder), images(fresh, folder), model_path,
+                       output or output_path(spark, "saved_ensemble_submission"))
+
+
 def standardized_features(spark: SparkSession, folder: str) -> DataFrame:
     """Z-scores of every row with statistics of labeled train and validation rows."""
     feats = features_for(spark, folder)
