@@ -27,6 +27,8 @@ FOREST_PRESETS = {
     "hybrid": dict(numTrees=1000, maxDepth=30, minInstancesPerNode=1,
                    featureSubsetStrategy="5"),
 }
+#: Training rows above which the held-out tenth is left out of the boosted trees for good.
+HELD_OUT_ABOVE = 10_000
 BOOSTED_ROUNDS = 500
 BOOSTED_STEP = 0.05
 
@@ -146,21 +148,27 @@ def fit_boosted(train_z: DataFrame, rounds: int = BOOSTED_ROUNDS) -> GBTClassifi
     """Gradient-boosted trees on standardized ``z`` with early stopping.
 
     A tenth of the rows (by row-id hash) is held out, and boosting stops at the first
-    round that does not improve their loss. Trees are only
-    five levels deep, so rows are routed through the current tree directly:
-    a node-id cache (kept for the deep forest) costs more than it saves here.
+    round that does not improve their loss. Up to ``HELD_OUT_ABOVE`` rows none can be spared:
+    all of them are then fitted again for as many rounds. Trees are only five levels deep, so
+    rows are routed through the current tree directly: a node-id cache (kept for the deep
+    forest) costs more than it saves here.
     """
     data = sized(train_z.select("z", "label", "row_id")).select(
         vector_col(F.col("z")).alias("zv"), F.col("label").cast("double").alias("y"),
         holdout_flag().alias("held_out"))
-    params = dict(featuresCol="zv", labelCol="y", maxIter=rounds, stepSize=BOOSTED_STEP,
+    params = dict(featuresCol="zv", labelCol="y", stepSize=BOOSTED_STEP,
                   maxDepth=5, minInstancesPerNode=20, maxBins=255, seed=SEED,
                   validationTol=BOOSTED_TOL, cacheNodeIds=False,
                   maxMemoryInMB=node_group_mb(train_z.sparkSession))
-    est = GBTClassifier(validationIndicatorCol="held_out", **params)
-    est.setProbabilityCol("prob_boosted").setRawPredictionCol("raw_boosted") \
-       .setPredictionCol("pred_boosted")
-    return est.fit(data)
+
+    def fitted(**more) -> GBTClassificationModel:
+        est = GBTClassifier(**params, **more)
+        est.setProbabilityCol("prob_boosted").setRawPredictionCol("raw_boosted") \
+           .setPredictionCol("pred_boosted")
+        return est.fit(data)
+
+    model = fitted(maxIter=rounds, validationIndicatorCol="held_out")
+    return model if data.count() > HELD_OUT_ABOVE else fitted(maxIter=len(model.trees))
 
 
 def boosted_probability(model: GBTClassificationModel, rows_z: DataFrame) -> DataFrame:
@@ -204,8 +212,8 @@ class HybridEnsemble:
         rows = load_or_fail(lambda: spark.read.parquet(f"{path}/scaler").orderBy("pos").collect(),
                             path)
         return HybridEnsemble(
-            RandomForestClassificationModel.load(f"{path}/forest"),
-            GBTClassificationModel.load(f"{path}/boosted"),
+            load_forest(f"{path}/forest", spark),
+            load_or_fail(lambda: GBTClassificationModel.read().session(spark).load(f"{path}/boosted"), path),
             Scaler([r["mean"] for r in rows], [r["std"] for r in rows]))
 
 
@@ -229,8 +237,10 @@ def save_forest(model: RandomForestClassificationModel, path: str) -> None:
     model.write().overwrite().save(path)
 
 
-def load_forest(path: str) -> RandomForestClassificationModel:
-    return load_or_fail(lambda: RandomForestClassificationModel.load(path), path)
+def load_forest(path: str, spark: SparkSession | None = None) -> RandomForestClassificationModel:
+    """The forest saved at ``path``, read by ``spark`` or else by the active session."""
+    reader = RandomForestClassificationModel.read()
+    return load_or_fail(lambda: (reader.session(spark) if spark else reader).load(path), path)
 
 
 def feature_importance(model, names: list[str] | None = None) -> list[tuple[int, str, float]]:
