@@ -42,6 +42,7 @@ DOUBT = 16.0
 SLICE = 1024
 #: Most nodes of a band, and about the most shingles of a family, that a task compares at a time.
 BLOCK, BLOCK_SHINGLES = 4096, 500_000
+SMALL_GRAPH = 500_000
 
 
 def _mixed(codes: np.ndarray) -> np.ndarray:
@@ -255,8 +256,30 @@ def _exact_in_families(maybe: DataFrame, sets, groups: DataFrame, percent: int)
     return _in_pairs(rows, "family", sets(placed.select("node")), _exact_links(percent))
 
 
+def _labelled(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """Smallest node that each node of a small graph is linked with."""
+    above: dict[bytes, bytes] = {}
+
+    def top(node: bytes) -> bytes:
+        while above.setdefault(node, node) != node:
+            above[node] = node = above[above[node]]
+        return node
+
+    for batch in batches:
+        for a, b in zip(map(top, batch["src"]), map(top, batch["dst"])):
+            low, high = sorted((top(a), top(b)))
+            above[high] = low
+    yield pd.DataFrame({"node": list(above), "comp": [top(n) for n in above]}, columns=["node", "comp"])
+
+
 def _grouped(edges: DataFrame) -> DataFrame:
-    """(node, comp) for all nodes with a link."""
+    """(node, comp) for all nodes with a link; ``edges`` is a saved table.
+
+    Up to ``SMALL_GRAPH`` links are followed in one task, which saves many rounds of joins; more
+    of them take these rounds.
+    """
+    if edges.count() <= SMALL_GRAPH:
+        return saved(edges.select("src", "dst").coalesce(1).mapInPandas(_labelled, "node binary, comp binary"))
     return connected_components(edges.select(F.explode(F.array("src", "dst")).alias("node")).distinct(), edges)
 
 

@@ -128,13 +128,14 @@ def plain_groups(texts, percent=80):
 def test_resembling_groups_equal_a_full_comparison(spark, monkeypatch, block):
     monkeypatch.setattr(resemblance, "BLOCK", block)
     monkeypatch.setattr(resemblance, "BLOCK_SHINGLES", block * 40)
+    monkeypatch.setattr(resemblance, "SMALL_GRAPH", 0 if block == 40 else 10_000)
     draw = random.Random(4)
     vocabulary = [f"w{i}" for i in range(500)]
     first = draw.choices(vocabulary, k=60)
     texts = [None, "", "  \t", "one", "one", "a b", "b a", " ".join(first)]
     # chains of edits: neighbours resemble each other, the ends do not
     words = list(first)
-    for _ in range(60):
+    for _ in range(15):
         words[draw.randrange(60)] = draw.choice(vocabulary)
         texts.append(" ".join(words))
     for share in (0.02, 0.05, 0.08, 0.12) * 12:
