@@ -5,14 +5,15 @@ to the manifest. Joins are left joins, so a pair whose image is missing keeps it
 row; Spark picks broadcast or sort-merge from runtime sizes (AQE), and AQE's
 skew-join split handles an image that appears in a large share of rows.
 
-Pixel measures (SSIM, MAE, RMSE) need both images in one row: they are computed
-once per distinct unordered image pair that can be compared, then joined back,
-so repeated rows and hot images do not repeat the work.
+Pixel measures (SSIM, MAE, RMSE) need the pixels of both images: they are computed
+once per distinct unordered image pair that can be compared, then joined back. Images
+are dealt into blocks, and the stored bytes of an image travel once to each pair of
+blocks that compares it, however many pairs it is in.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+import math
 
 import numpy as np
 import pyarrow as pa
@@ -22,7 +23,8 @@ from pyspark.sql import types as T
 
 from specklepair.functions import kernels
 from specklepair.functions.ids import resolve_id, unordered
-from specklepair.sources.images import image_id_of, is_npy
+from specklepair.functions.npy import decode_npy
+from specklepair.sources.images import image_headers, image_id_of, is_npy
 
 BASIC_WIDTH = 14
 FULL_WIDTH = 26
@@ -190,43 +192,49 @@ PIXEL_SCHEMA = T.StructType([
     T.StructField("rmse", T.DoubleType()),
 ])
 
+#: Stored bytes and number of images that a block holds on average, at most.
+BLOCK_BYTES = 8 * 2 ** 20
+BLOCK_IMAGES = 1000
 
-def _pixel_pair_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        n = batch.num_rows
-        h = batch.column("height").to_numpy(zero_copy_only=False)
-        w = batch.column("width").to_numpy(zero_copy_only=False)
-        pa_, pb_ = batch.column("pixels_a"), batch.column("pixels_b")
-        out = np.zeros((n, 3), dtype=np.float64)
-        for i in range(n):
-            shape = (int(h[i]), int(w[i]))
-            a = pa_[i].values.to_numpy(zero_copy_only=False).reshape(shape)
-            b = pb_[i].values.to_numpy(zero_copy_only=False).reshape(shape)
-            out[i, 0] = kernels.ssim(a, b)
-            out[i, 1:3] = kernels.pixel_errors(a, b)
-        yield pa.RecordBatch.from_arrays(
-            [batch.column("image_a"), batch.column("image_b"),
-             pa.array(out[:, 0]), pa.array(out[:, 1]), pa.array(out[:, 2])],
-            names=PIXEL_SCHEMA.fieldNames())
-
-
-def pixel_pair_measures(pair_keys: DataFrame, images: DataFrame) -> DataFrame:
-    """SSIM, MAE and RMSE of distinct comparable (image_a, image_b) pairs.
-
-    ``pair_keys`` holds image_a <= image_b. Pairs whose images are not both
-    2-D, of one shape and at least 7 on a side are left out; callers give them 0.
+
+def _compare_blocks(files: pa.Table, pairs: pa.Table) -> pa.Table:
+    images = {}
+    for image_id, raw in zip(files["image_id"].to_pylist(), files["content"]):
+        decoded = decode_npy(raw.as_py())
+        images[image_id] = decoded.pixels.reshape(decoded.shape)
+    ids_a, ids_b = pairs["image_a"].to_pylist(), pairs["image_b"].to_pylist()
+    out = np.zeros((len(ids_a), 3), dtype=np.float64)
+    for i, (a, b) in enumerate(zip(ids_a, ids_b)):
+        out[i, 0] = kernels.ssim(images[a], images[b])
+        out[i, 1:3] = kernels.pixel_errors(images[a], images[b])
+    return pa.table([pa.array(ids_a, pa.string()), pa.array(ids_b, pa.string()),
+                     pa.array(out[:, 0]), pa.array(out[:, 1]), pa.array(out[:, 2])],
+                    names=PIXEL_SCHEMA.fieldNames())
+
+
+def block_count(info: DataFrame) -> int:
+    """Blocks to deal images into: enough to bound each and to keep every core busy."""
+    total = info.agg(F.sum("bytes").alias("bytes"), F.count(F.lit(1)).alias("images")).first()
+    cores = info.sparkSession.sparkContext.defaultParallelism
+    return max(math.ceil((total["bytes"] or 0) / BLOCK_BYTES),
+               math.ceil(total["images"] / BLOCK_IMAGES), math.ceil(math.sqrt(4 * cores)))
+
+
+def pixel_pair_measures(pair_keys: DataFrame, files: DataFrame, blocks: int) -> DataFrame:
+    """SSIM, MAE and RMSE of distinct (image_a, image_b) pairs.
+
+    ``pair_keys`` holds image_a <= image_b, both readable, 2-D, of one shape and at least 7
+    on a side. ``files`` holds image_id and content. Each pair of blocks is one group, so
+    an image is sent at most ``blocks`` times.
     """
-    px = images.where(F.col("error").isNull() & F.col("height").isNotNull()
-                      & (F.least("height", "width") >= MIN_SSIM_SIDE))
-    a = px.select(F.col("image_id").alias("image_a"), F.col("height").alias("h_a"),
-                  F.col("width").alias("w_a"), F.col("pixels").alias("pixels_a"))
-    b = px.select(F.col("image_id").alias("image_b"), F.col("height").alias("h_b"),
-                  F.col("width").alias("w_b"), F.col("pixels").alias("pixels_b"))
-    joined = (pair_keys.distinct().join(a, "image_a").join(b, "image_b")
-              .where((F.col("h_a") == F.col("h_b")) & (F.col("w_a") == F.col("w_b")))
-              .select("image_a", "image_b", F.col("h_a").alias("height"),
-                      F.col("w_a").alias("width"), "pixels_a", "pixels_b"))
-    return joined.mapInArrow(_pixel_pair_batches, PIXEL_SCHEMA)
+    block = [F.pmod(F.xxhash64(c), F.lit(blocks)) for c in ("image_a", "image_b")]
+    tile = F.least(*block) * blocks + F.greatest(*block)
+    keys = pair_keys.distinct().withColumn("tile", tile).checkpoint()
+    wanted = keys.select(F.col("tile").alias("sent_to"),
+                         F.explode(F.array("image_a", "image_b")).alias("image_id")).distinct()
+    sent = files.select("image_id", "content").join(wanted, "image_id")
+    return (sent.groupBy("sent_to").cogroup(keys.groupBy("tile"))
+            .applyInArrow(_compare_blocks, PIXEL_SCHEMA))
 
 
 def canonical_pair(manifest: DataFrame) -> DataFrame:
@@ -236,27 +244,47 @@ def canonical_pair(manifest: DataFrame) -> DataFrame:
     return m.withColumn("image_a", lo).withColumn("image_b", hi)
 
 
-def pixel_measures(manifest: DataFrame, images: DataFrame) -> DataFrame:
-    """Per manifest row: ssim, mae, rmse, or 0 when the pair cannot be compared."""
-    m = canonical_pair(pair_status(manifest, images))
-    measures = pixel_pair_measures(m.where(comparable()).select("image_a", "image_b"), images)
-    out = m.join(measures, ["image_a", "image_b"], "left")
+def _comparable_measures(pairs: DataFrame, info: DataFrame, files: DataFrame) -> DataFrame:
+    """``pairs`` with ssim, mae and rmse, null where the pair cannot be compared."""
+    measures = pixel_pair_measures(pairs.where(comparable()).select("image_a", "image_b"),
+                                   files, block_count(info))
+    return pairs.join(measures, ["image_a", "image_b"], "left")
+
+
+def pixel_measures(manifest: DataFrame, files: DataFrame) -> DataFrame:
+    """Per manifest row: ssim, mae, rmse, or 0 when the pair cannot be compared.
+
+    ``files`` holds the current file of each image.
+    """
+    info = computed_once(image_headers(files))
+    out = _comparable_measures(canonical_pair(pair_status(manifest, info)), info, files)
     return out.select("row_id", *[F.coalesce(c, F.lit(0.0)).alias(c)
                                   for c in ("ssim", "mae", "rmse")])
 
 
-def full_pair_features(manifest: DataFrame, images: DataFrame, full: DataFrame) -> DataFrame:
+def with_descriptors(manifest: DataFrame, info: DataFrame, full: DataFrame) -> DataFrame:
+    """``pair_status`` rows with both images' full descriptors."""
+    return attach_both(pair_status(manifest, info), computed_once(full), ["descriptor"])
+
+
+def cosine_distance(manifest: DataFrame, files: DataFrame, full: DataFrame) -> DataFrame:
+    """Per manifest row: cosine distance of the full descriptors, 0 when the pair falls back."""
+    st = with_descriptors(manifest, image_headers(files), full)
+    ok = comparable() & F.col("descriptor_1").isNotNull() & F.col("descriptor_2").isNotNull()
+    return st.select("row_id", F.when(ok, cosine(F.col("descriptor_1"), F.col("descriptor_2")))
+                     .otherwise(F.lit(0.0)).alias("cosine"))
+
+
+def full_pair_features(manifest: DataFrame, files: DataFrame, full: DataFrame) -> DataFrame:
     """Hybrid training and scoring rows: 30 features per manifest row.
 
+    ``files`` holds the current file of each image, ``full`` its full descriptor.
     0-25 |a - b| of the full descriptors, 26 cosine distance, 27 SSIM, 28 MAE,
     29 RMSE. A pair that falls back (an image missing, unreadable or not 2-D,
     unequal shapes, or a side under 7) gets 30 zeros and ``is_fallback``.
     """
-    st = canonical_pair(pair_status(manifest, images))
-    st = attach_both(st, computed_once(full), ["descriptor"])
-    # pairs that cannot be compared leave before any pixels are joined
-    measures = pixel_pair_measures(st.where(comparable()).select("image_a", "image_b"), images)
-    st = st.join(measures, ["image_a", "image_b"], "left")
+    info = computed_once(image_headers(files))
+    st = _comparable_measures(canonical_pair(with_descriptors(manifest, info, full)), info, files)
     fallback = ~comparable(MIN_SSIM_SIDE) | F.col("descriptor_1").isNull() \
         | F.col("descriptor_2").isNull() | F.col("ssim").isNull()
     feats = F.concat(abs_diff("descriptor_1", "descriptor_2"),

@@ -20,6 +20,11 @@ def image_files(spark: SparkSession, folder: str) -> DataFrame:
     return load_table(spark, folder, "image_files")
 
 
+def current_image_files(spark: SparkSession, folder: str) -> DataFrame:
+    """The current file of each image, not decoded."""
+    return current_files(image_files(spark, folder))
+
+
 def images(spark: SparkSession, folder: str, spread: bool = False) -> DataFrame:
     """The image table of a data folder.
 
@@ -27,7 +32,7 @@ def images(spark: SparkSession, folder: str, spread: bool = False) -> DataFrame:
     Arrow map, which costs no more than reading a copy would. ``spread`` deals the files out
     evenly first: for work on each image that costs far more than moving its bytes.
     """
-    files = current_files(image_files(spark, folder))
+    files = current_image_files(spark, folder)
     return decode_files(files.repartition("image_id") if spread else files)
 
 

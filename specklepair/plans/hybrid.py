@@ -1,6 +1,6 @@
 """Hybrid matcher and the model jobs around it.
 
-Plan: image table (newest file per id, checkpointed as raw bytes) -> full
+Plan: newest file per image id -> full
 descriptor per image (one narrow Arrow map, checkpointed) -> pixel measures per
 distinct comparable image pair -> 30 features per manifest row (checkpointed:
 the forest, the scaler and the boosted trees each read it) -> forest and boosted
@@ -16,7 +16,8 @@ from specklepair.functions.ids import format_pair_id
 from specklepair.operators import models
 from specklepair.operators.descriptors import full_descriptor
 from specklepair.operators.pairs import full_pair_features
-from specklepair.plans.common import images, manifest, output_path
+from specklepair.plans.common import current_image_files, manifest, output_path
+from specklepair.sources.images import decode_files
 from specklepair.sources.sinks import write_submission
 
 FEATURE_NAMES = (
@@ -27,13 +28,16 @@ FEATURE_NAMES = (
        "cosine_distance", "ssim", "pixel_mae", "pixel_rmse"])
 
 
-def hybrid_features(man: DataFrame, imgs: DataFrame) -> DataFrame:
-    """30 features per manifest row, checkpointed for the model passes."""
-    return full_pair_features(man, imgs, full_descriptor(imgs)).checkpoint()
+def hybrid_features(man: DataFrame, files: DataFrame) -> DataFrame:
+    """30 features per manifest row, checkpointed for the model passes.
+
+    ``files`` holds the current file of each image.
+    """
+    return full_pair_features(man, files, full_descriptor(decode_files(files))).checkpoint()
 
 
 def features_for(spark: SparkSession, folder: str) -> DataFrame:
-    return hybrid_features(manifest(spark, folder), images(spark, folder))
+    return hybrid_features(manifest(spark, folder), current_image_files(spark, folder))
 
 
 def fit_ensemble(features: DataFrame, splits=("train", "validation"),
@@ -41,10 +45,10 @@ def fit_ensemble(features: DataFrame, splits=("train", "validation"),
     return models.fit_hybrid(models.training_rows(features, splits), rounds)
 
 
-def hybrid_match(man: DataFrame, imgs: DataFrame, output: str | None = None,
+def hybrid_match(man: DataFrame, files: DataFrame, output: str | None = None,
                  model_path: str | None = None):
     """Submission rows (row_id, id_pair, label) of every test row, and the ensemble."""
-    feats = hybrid_features(man, imgs)
+    feats = hybrid_features(man, files)
     ensemble = fit_ensemble(feats)
     if model_path is not None:
         ensemble.save(model_path)
@@ -59,7 +63,7 @@ def hybrid_match(man: DataFrame, imgs: DataFrame, output: str | None = None,
 
 def run_hybrid_matcher(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Hybrid matcher over a data folder; the submission is written as CSV."""
-    preds, _ = hybrid_match(manifest(spark, folder), images(spark, folder),
+    preds, _ = hybrid_match(manifest(spark, folder), current_image_files(spark, folder),
                             output or output_path(spark, "hybrid_submission"),
                             output_path(spark, "hybrid_model"))
     return preds
@@ -80,7 +84,7 @@ def predict_test_pairs(spark: SparkSession, folder: str, model_path: str | None
             .select("row_id", F.col("label_pred").alias("label")))
 
 
-def score_saved(spark: SparkSession, man: DataFrame, imgs: DataFrame, model_path: str, output: str) -> DataFrame:
+def score_saved(spark: SparkSession, man: DataFrame, files: DataFrame, model_path: str, output: str) -> DataFrame:
     """Probabilities and labels of the test rows by an ensemble that an earlier job saved.
 
     Nothing is fitted and no label is read. A missing or incomplete ensemble stops the job
@@ -88,7 +92,7 @@ def score_saved(spark: SparkSession, man: DataFrame, imgs: DataFrame, model_path
     """
     ensemble = models.HybridEnsemble.load(spark, model_path)
     test = man.where(F.col("split") == "test").withColumn("label", F.lit(None).cast("int"))
-    scored = ensemble.probability(hybrid_features(test, imgs)).select(
+    scored = ensemble.probability(hybrid_features(test, files)).select(
         "row_id", F.col("p_forest").alias("probability_forest"), F.col("p_boosted").alias("probability_boosted"),
         "probability", F.col("label_pred").alias("label"))
     ids = test.select("row_id", format_pair_id(F.col("id_noise_1"), F.col("id_noise_2")).alias("id_pair"))
@@ -105,7 +109,7 @@ def score_with_saved_ensemble(spark: SparkSession, folder: str, model_path: str
         model_path = output_path(spark, "hybrid_model")
         fit_ensemble(features_for(spark, folder)).save(model_path)
     fresh = spark.newSession()
-    return score_saved(fresh, manifest(fresh, folder), images(fresh, folder), model_path,
+    return score_saved(fresh, manifest(fresh, folder), current_image_files(fresh, folder), model_path,
                        output or output_path(spark, "saved_ensemble_submission"))
 
 

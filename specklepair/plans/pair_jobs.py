@@ -3,11 +3,15 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from specklepair.operators import pairs as P
 from specklepair.operators.descriptors import basic_descriptor, full_descriptor
-from specklepair.plans.common import image_files, images, manifest
+from specklepair.plans.common import current_image_files, image_files, images, manifest
+from specklepair.sources.images import decode_files, image_headers
+
+
+def _headers(spark: SparkSession, folder: str) -> DataFrame:
+    return image_headers(current_image_files(spark, folder))
 
 
 def resolved_keys(spark: SparkSession, folder: str) -> DataFrame:
@@ -15,15 +19,15 @@ def resolved_keys(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def attached_images(spark: SparkSession, folder: str) -> DataFrame:
-    return P.attach_images(manifest(spark, folder), images(spark, folder))
+    return P.attach_images(manifest(spark, folder), _headers(spark, folder))
 
 
 def fallback_policies(spark: SparkSession, folder: str) -> DataFrame:
-    return P.fill_unreadable(manifest(spark, folder), images(spark, folder))
+    return P.fill_unreadable(manifest(spark, folder), _headers(spark, folder))
 
 
 def fallback_report(spark: SparkSession, folder: str) -> DataFrame:
-    return P.fallback_reasons(manifest(spark, folder), images(spark, folder))
+    return P.fallback_reasons(manifest(spark, folder), _headers(spark, folder))
 
 
 def basic_differences(spark: SparkSession, folder: str) -> DataFrame:
@@ -35,23 +39,17 @@ def basic_features(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def full_features(spark: SparkSession, folder: str) -> DataFrame:
-    imgs = images(spark, folder)
-    return P.full_pair_features(manifest(spark, folder), imgs, full_descriptor(imgs))
+    files = current_image_files(spark, folder)
+    return P.full_pair_features(manifest(spark, folder), files, full_descriptor(decode_files(files)))
 
 
 def cosine_distances(spark: SparkSession, folder: str) -> DataFrame:
-    """Cosine distance of the two full descriptors; 0 when the pair falls back."""
-    imgs = images(spark, folder)
-    st = P.attach_both(P.pair_status(manifest(spark, folder), imgs),
-                       P.computed_once(full_descriptor(imgs)), ["descriptor"])
-    ok = P.comparable() & F.col("descriptor_1").isNotNull() & F.col("descriptor_2").isNotNull()
-    value = P.cosine(F.col("descriptor_1"), F.col("descriptor_2"))
-    return st.select("row_id", F.when(F.coalesce(ok, F.lit(False)), value)
-                     .otherwise(F.lit(0.0)).alias("cosine"))
+    files = current_image_files(spark, folder)
+    return P.cosine_distance(manifest(spark, folder), files, full_descriptor(decode_files(files)))
 
 
 def _pixel(spark: SparkSession, folder: str, column: str) -> DataFrame:
-    return P.pixel_measures(manifest(spark, folder), images(spark, folder)).select("row_id", column)
+    return P.pixel_measures(manifest(spark, folder), current_image_files(spark, folder)).select("row_id", column)
 
 
 def ssim_scores(spark: SparkSession, folder: str) -> DataFrame:

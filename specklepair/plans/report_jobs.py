@@ -13,7 +13,8 @@ from specklepair.operators import scores as S
 from specklepair.operators.descriptors import pixel_moments
 from specklepair.operators.pairs import image_info
 from specklepair.operators.partners import infer_labels
-from specklepair.plans.common import images, manifest, output_path
+from specklepair.plans.common import current_image_files, images, manifest, output_path
+from specklepair.sources.images import image_headers
 from specklepair.sources.manifest import READ_PAIRS_SQL, READ_PREDICTIONS_SQL, read_predictions
 from specklepair.sources.sinks import write_labeled_pairs, write_submission
 from specklepair.sources.tables import load_table
@@ -32,7 +33,7 @@ def predictions(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _image_status(spark: SparkSession, folder: str) -> DataFrame:
-    return image_info(images(spark, folder)).select("image_id", "readable")
+    return image_info(image_headers(current_image_files(spark, folder))).select("image_id", "readable")
 
 
 # Manifest jobs

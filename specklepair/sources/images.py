@@ -5,11 +5,9 @@ The listing (``path, modification_time, arrived_at, length, content``) is what
 image table has one row per image id, taken from its newest file; unreadable files
 stay as rows with an ``error`` so that no pair silently loses an image.
 
-Plan shape: one aggregation keyed by image id picks the newest file with
-``max_by`` (partial aggregation keeps one candidate per id per map task, so a
-re-delivered or hot id never piles up in one task), then a narrow ``mapInArrow``
-decodes only the chosen files. Raw bytes are shuffled, never the wider decoded
-doubles.
+Plan shape: the newest file of an id is found from paths and times alone; the listing is
+then filtered to the chosen files, and a narrow ``mapInArrow`` decodes them where they
+are read. Jobs that need no pixels take shape and readability from the file headers.
 """
 
 from __future__ import annotations
@@ -81,6 +79,52 @@ def current_files(image_files: DataFrame) -> DataFrame:
             .drop("newest"))
 
 
+#: Kinds and sizes of numbers a file may store, as its header names them.
+NUMBER_TYPES = r"^[<>|=]?(?:b1|[iu][1248]|f(?:2|4|8|16))$"
+#: Longest header that is read.
+HEADER_BYTES = 10_000
+
+
+def image_headers(files: DataFrame) -> DataFrame:
+    """Shape and readability of each file from its header and length, without decoding it.
+
+    ``files`` holds image_id, path, versions and content. Returns image_id, path, height and
+    width (null unless 2-D), error (null when readable), versions and bytes. All of it
+    are Spark expressions, so no pixels leave the JVM.
+    """
+    raw = F.col("content")
+
+    def byte(place: int) -> Column:
+        return F.conv(F.hex(F.substring(raw, place, 1)), 16, 10).cast("long")
+
+    # version 1 stores the header's length in two bytes, later ones in four
+    short = byte(7) == 1
+    length = byte(9) + 256 * byte(10) + F.when(short, 0).otherwise(65_536 * (byte(11) + 256 * byte(12)))
+    start = F.when(short, 10).otherwise(12)
+    parts = files.select(
+        "image_id", "path", "versions", F.length(raw).alias("bytes"),
+        (F.substring(raw, 1, 6) == F.lit(b"\x93NUMPY")).alias("magic"),
+        (byte(7).between(1, 3) & (byte(8) == 0) & (length <= HEADER_BYTES)).alias("version"),
+        (start + length).alias("offset"),
+        F.decode(raw.substr((start + 1).cast("int"), F.least(length, F.lit(HEADER_BYTES)).cast("int")),
+                 "ISO-8859-1").alias("header"))
+    dims = F.regexp_extract("header", r"'shape': *\(((?: *\d+ *,)* *\d* *)\)", 1)
+    stored = parts.withColumn("type", F.regexp_extract("header", r"'descr': *'([^']*)'", 1)) \
+        .withColumn("dims", F.transform(F.filter(F.split(dims, ","), lambda d: F.trim(d) != ""),
+                                        lambda d: F.trim(d).cast("double")))
+    numbers = F.aggregate("dims", F.lit(1.0), lambda n, d: n * d)
+    size = F.regexp_extract("type", r"(\d+)$", 1).try_cast("int")
+    ok = (F.col("magic") & F.col("version") & F.col("type").rlike(NUMBER_TYPES)
+          & F.col("header").rlike(r"'fortran_order': *(True|False)") & F.col("header").contains("'shape'")
+          & (numbers > 0) & (F.col("bytes") == F.col("offset") + numbers * size))
+    ok = F.coalesce(ok, F.lit(False))
+    two_d = ok & (F.size("dims") == 2)
+    return stored.select(
+        "image_id", "path",
+        *[F.when(two_d, F.get("dims", F.lit(i)).cast("int")).alias(c) for i, c in enumerate(("height", "width"))],
+        F.when(~ok, F.lit("unreadable")).alias("error"), "versions", "bytes")
+
+
 def _decode_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         contents = batch.column("content").to_pylist()

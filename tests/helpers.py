@@ -1,5 +1,7 @@
 """Builders of small made-up inputs shared by the tests."""
 
+import io
+
 import numpy as np
 
 
@@ -19,6 +21,19 @@ def image_rows(spark, images: dict):
               "error string, versions int")
 
 
+def file_rows(spark, images: dict):
+    """Current image files from arrays, or from bytes as they are."""
+    rows = []
+    for image_id, img in images.items():
+        if not isinstance(img, bytes):
+            buffer = io.BytesIO()
+            np.save(buffer, img)
+            img = buffer.getvalue()
+        rows.append((image_id, f"file:/x/{image_id}.npy", None, None, 1, bytearray(img)))
+    return spark.createDataFrame(rows, "image_id string, path string, modification_time timestamp, "
+                                       "arrived_at timestamp, versions int, content binary")
+
+
 def checkerboard(n=64):
     y, x = np.indices((n, n))
     return np.where((x + y) % 2 == 0, 0.0, 255.0)
