@@ -36,6 +36,13 @@ def small_side(frame: DataFrame, rows: int = BROADCAST_ROWS) -> DataFrame:
     return F.broadcast(frame) if frame.count() <= rows else frame
 
 
+def without_rows(docs: DataFrame, out: DataFrame) -> DataFrame:
+    """``docs`` without the rows whose doc_id and text hash are in ``out``."""
+    out = saved(out.select("doc_id", "text_hash").distinct())
+    return docs.join(small_side(out), docs["doc_id"].eqNullSafe(out["doc_id"]) &
+                     (F.xxhash64(docs["text"]) == out["text_hash"]), "left_anti")
+
+
 def split_words(text: Column, separators: str) -> Column:
     """Non-empty pieces of ``text`` between ``separators``; null text has none."""
     return F.array_remove(F.split(F.coalesce(text, F.lit("")), separators), "")

@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from specklepair.llm.common import SEPARATORS, documents, lower_ascii, saved, small_side, \
-    split_words
+    split_words, without_rows
 from specklepair.sources.tables import load_table
 
 WINDOW = 10
@@ -149,7 +149,4 @@ def contaminated_documents(spark: SparkSession, folder: str) -> DataFrame:
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """``docs`` without those that contain a benchmark window."""
-    hit = saved(benchmark_hits(docs, benchmark).where("n_hit > 0")
-                .select(F.col("doc_id").alias("_id"), F.col("text_hash").alias("_hash")).distinct())
-    return docs.join(small_side(hit), docs["doc_id"].eqNullSafe(F.col("_id")) &
-                     (F.xxhash64(docs["text"]) == F.col("_hash")), "left_anti")
+    return without_rows(docs, benchmark_hits(docs, benchmark).where("n_hit > 0"))

@@ -6,12 +6,15 @@ probability under the two. Keys of log-weight plus Gumbel noise are drawn, and t
 are kept: a sample without replacement that follows the target.
 
 An n-gram counts once for each document, so a long document has no more say than a short
-one. Two hash tables are kept, and of an n-gram's two ratios the one nearer to zero holds: a
-rare word that meets a telling one in the first table hardly does so in the second as well.
-Copies would still dominate rare n-grams, so a document counts only by its share in
-the group of documents with the same smallest n-gram hash, which copies and near copies
-have in common. Buckets whose counts under the two models differ no more than chance
-explains say nothing about a document.
+one. Counts are exact: each task adds up its documents' n-grams by their 64-bit hash, and
+Spark adds up the tasks. N-grams whose counts under the two models differ no more than chance
+explains say nothing about a document. Those that do say something are in a fair share of
+either the target or the corpus, so their number depends on the length of the texts but not on
+the number of documents.
+
+Copies would still dominate rare n-grams. Documents with the same smallest n-gram hashes, which
+copies and near copies have in common, are a group, and no group counts for more than a
+hundred-thousandth of the corpus (or one document, in smaller ones).
 """
 
 from __future__ import annotations
@@ -23,17 +26,19 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from specklepair.llm.common import documents, falls_before, prefix_cuts, saved, small_side, \
-    to_position, uniform
+from specklepair.llm.common import documents, falls_before, prefix_cuts, saved, to_position, \
+    uniform, without_rows
 from specklepair.sources.tables import load_table
 
-#: Buckets of each of the two hash tables.
-BUCKETS = 2 ** 17
-GROUPS = 2 ** 20
+#: A group of copies counts as at most the corpus divided by this; so many groups exceed it at most.
+GROUP_SHARE = 100_000
+#: N-grams that a task adds up before it passes their sums on.
+HELD = 2 ** 22
 #: Good documents that the target model is fitted on at most, chosen by a hash of the id.
 TARGET_DOCUMENTS = 20_000
-#: Least likelihood-ratio statistic, and least log-ratio, for a bucket to count.
-SIGNIFICANT, CLEAR = 12.0, 0.7
+#: Least likelihood-ratio statistic, log-ratio, and target documents seen or expected, for an
+#: n-gram to count.
+SIGNIFICANT, CLEAR, SEEN = 12.0, 0.7, 6.0
 TEMPERATURE = 0.1
 RUN = 8
 #: Kind of each byte of a text: 0 space, 1 letter, digit or part of a longer character, 2 sign.
@@ -86,13 +91,7 @@ def group_number(single: np.ndarray, pairs: np.ndarray) -> int:
     """A number that copies and near copies share: a hash of the smallest pair hashes."""
     grams = pairs if len(pairs) else single
     lowest = np.unique(np.partition(grams, 8)[:8] if len(grams) > 8 else grams)[:2]
-    return int(lowest.sum() >> np.uint64(8)) % GROUPS
-
-
-def buckets(grams: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Places of n-grams in both hash tables; the second's follow the first's."""
-    return ((grams >> np.uint64(47)).astype(np.int64),
-            ((grams >> np.uint64(30)) % np.uint64(BUCKETS)).astype(np.int64) + BUCKETS)
+    return int(lowest.sum().astype(np.int64))
 
 
 def distinct(values: np.ndarray) -> np.ndarray:
@@ -100,79 +99,123 @@ def distinct(values: np.ndarray) -> np.ndarray:
     return ordered[np.append(True, ordered[1:] != ordered[:-1])] if len(ordered) else ordered
 
 
-def log_weight(ratios: np.ndarray, text: str | None) -> float:
-    """Sum over distinct n-grams of the log-ratio nearer to zero of their two buckets."""
-    grams = np.concatenate(ngrams(text))
-    telling = grams[ratios[(grams >> np.uint64(47)).astype(np.int64)] != 0]
-    first, second = (ratios[b] for b in buckets(distinct(telling)))
-    return float(np.where(np.abs(first) < np.abs(second), first, second).sum())
+class RatioTable:
+    """Log-ratios of n-grams by hash; all others have none."""
+
+    def __init__(self, grams: np.ndarray, ratios: np.ndarray):
+        order = np.argsort(grams)
+        self.grams, self.ratios = grams[order], ratios[order]
+        # most n-grams of a text are ruled out by their first 20 bits
+        self.starts = np.zeros(2 ** 20, bool)
+        self.starts[(self.grams >> np.uint64(44)).astype(np.int64)] = True
+
+    def log_weight(self, text: str | None) -> float:
+        """Sum of the log-ratios of a text's distinct n-grams."""
+        if not len(self.grams):
+            return 0.0
+        grams = np.concatenate(ngrams(text))
+        grams = distinct(grams[self.starts[(grams >> np.uint64(44)).astype(np.int64)]])
+        at = np.minimum(np.searchsorted(self.grams, grams), len(self.grams) - 1)
+        return float(self.ratios[at[self.grams[at] == grams]].sum())
 
 
 def _groups(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     for batch in batches:
-        yield pd.DataFrame({"number": [group_number(*ngrams(t)) for t in batch["text"]]}, dtype="int32")
+        yield pd.DataFrame({"number": np.array([group_number(*ngrams(t)) for t in batch["text"]], np.int64),
+                            "good": batch["good"]})
 
 
-def _counts(group_sizes):
+def _added(parts: list[tuple]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Sums of raw and target counts of each n-gram."""
+    grams, raw, target = (np.concatenate(p) for p in zip(*parts))
+    order = np.argsort(grams)
+    grams = grams[order]
+    first = np.flatnonzero(np.append(True, grams[1:] != grams[:-1]))
+    return grams[first], np.add.reduceat(raw[order], first), np.add.reduceat(target[order], first)
+
+
+def _counts(group_shares):
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        sums, share = np.zeros((2, 2 * BUCKETS + 1)), 1 / np.maximum(group_sizes.value, 1)
+        shares, parts, held = group_shares.value, [], 0
         for batch in batches:
             for text, good in zip(batch["text"], batch["good"]):
                 single, pairs = ngrams(text)
-                part = share[group_number(single, pairs)]
-                for places in buckets(distinct(np.concatenate([single, pairs]))):
-                    # places that two n-grams share count once
-                    for row in range(1 + good):
-                        sums[row, places] += part
-                sums[:1 + good, -1] += part
-        used = np.flatnonzero(sums[0])
-        yield pd.DataFrame({"bucket": used.astype("int32"), "raw": sums[0, used], "target": sums[1, used]})
+                grams = distinct(np.concatenate([single, pairs]))
+                if not len(grams):
+                    continue
+                share = shares.get(group_number(single, pairs), 1.0)
+                parts.append((grams, np.full(len(grams), share), np.full(len(grams), share * good)))
+                held += len(grams)
+                if held >= HELD:
+                    parts = [_added(parts)]
+                    held = len(parts[0][0])
+                    if held >= HELD // 2:
+                        yield _count_rows(parts[0])
+                        parts, held = [], 0
+        if parts:
+            yield _count_rows(_added(parts))
     return run
 
 
+def _count_rows(sums: tuple) -> pd.DataFrame:
+    return pd.DataFrame({"gram": sums[0].view(np.int64), "raw": sums[1], "target": sums[2]})
+
+
 def _scores(ratios):
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        table = ratios.value
+        table = RatioTable(*ratios.value)
         for batch in batches:
             yield pd.DataFrame({"doc_id": batch["doc_id"].astype("Int64"), "text_hash": batch["text_hash"],
-                                "log_weight": [log_weight(table, t) for t in batch["text"]]})
+                                "log_weight": [table.log_weight(t) for t in batch["text"]]})
     return run
 
 
-def log_ratios(raw: np.ndarray, target: np.ndarray) -> np.ndarray:
-    """Log-ratio of target to raw probability for each bucket, 0 where it isn't clear.
+def telling_ngrams(counts: DataFrame, all_raw: float, all_target: float) -> DataFrame:
+    """N-grams whose share of the target clearly differs from their share of the corpus.
 
-    The last place holds the number of documents. Without target documents all are 0.
+    ``counts``: gram, raw, target. ``all_raw``, ``all_target``: what corpus and target count.
+    Returns gram and ratio, the log of target to raw probability.
     """
-    if not target[-1]:
-        return np.zeros(len(raw) - 1)
-    expected = raw[:-1] * target[-1] / raw[-1]
-    seen = target[:-1]
-    ratio = np.log((seen + 0.5) / (expected + 0.5))
-    statistic = 2 * (seen * np.log(np.maximum(seen, 1e-9) / np.maximum(expected, 1e-9)) - seen + expected)
-    return np.where((statistic >= SIGNIFICANT) & (np.abs(ratio) >= CLEAR), ratio, 0.0)
+    seen, expected = F.col("target"), F.col("raw") * F.lit(all_target / all_raw)
+    ratio = F.log((seen + 0.5) / (expected + 0.5))
+    surprise = F.when(seen > 0, seen * F.log(seen / expected)).otherwise(0.0)
+    return counts.where((F.greatest(seen, expected) >= SEEN) & (F.abs(ratio) >= CLEAR)
+                        & (2 * (surprise - seen + expected) >= SIGNIFICANT)).select("gram", ratio.alias("ratio"))
 
 
-def fit_ratios(docs: DataFrame, good_ids: DataFrame) -> np.ndarray:
-    """Log-ratio table of the two models; both models count over all of ``docs``.
+def group_shares(marked: DataFrame) -> tuple[dict[int, float], float, float]:
+    """What a document of each large group of copies counts (all others count one), and what all
+    documents and all good ones count together.
 
-    What reaches the driver is bounded by ``GROUPS`` and ``BUCKETS``.
+    ``marked``: text, good.
+    """
+    groups = saved(marked.mapInPandas(_groups, "number long, good boolean").groupBy("number").agg(
+        F.count(F.lit(1)).alias("rows"), F.count_if("good").alias("good")))
+    most = max(1.0, (groups.agg(F.sum("rows")).first()[0] or 0) / GROUP_SHARE)
+    share = F.least(F.lit(1.0), most / F.col("rows"))
+    sums = groups.agg(F.sum(F.col("rows") * share), F.sum(F.col("good") * share)).first()
+    large = groups.where(F.col("rows") > most).select("number", share.alias("share")).toArrow()
+    return dict(zip(large["number"].to_pylist(), large["share"].to_pylist())), sums[0] or 0.0, sums[1] or 0.0
+
+
+def fit_ratios(docs: DataFrame, good_ids: DataFrame) -> tuple[np.ndarray, np.ndarray]:
+    """Hashes and log-ratios of the n-grams that tell the two models apart.
+
+    Both models count over all of ``docs``. What reaches the driver is bounded: at most
+    ``GROUP_SHARE`` groups, and n-grams that are in a fair share of corpus or target.
     """
-    spark = docs.sparkSession
-    texts = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
-    sizes = np.ones(GROUPS, np.int32)
-    found = texts.select("text").mapInPandas(_groups, "number int").groupBy("number").count() \
-        .where("count > 1").toArrow()
-    sizes[found["number"].to_numpy()] = np.minimum(found["count"].to_numpy(), 2 ** 31 - 1)
     # at most TARGET_DOCUMENTS ids
-    marked = texts.join(F.broadcast(good_ids.select("doc_id", F.lit(True).alias("good"))), "doc_id", "left")
-    counts = (marked.select("text", F.coalesce("good", F.lit(False)).alias("good"))
-              .mapInPandas(_counts(spark.sparkContext.broadcast(sizes)), "bucket int, raw double, target double")
-              .groupBy("bucket").agg(F.sum("raw").alias("raw"), F.sum("target").alias("target")).toArrow())
-    table = np.zeros((2, 2 * BUCKETS + 1))
-    for i, name in enumerate(("raw", "target")):
-        table[i, counts["bucket"].to_numpy()] = counts[name].to_numpy()
-    return log_ratios(*table)
+    known = F.broadcast(good_ids.select("doc_id", F.lit(True).alias("good")))
+    marked = (docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).join(known, "doc_id", "left")
+              .select("text", F.coalesce("good", F.lit(False)).alias("good")))
+    shares, raw, target = group_shares(marked)
+    if not target:
+        return np.zeros(0, np.uint64), np.zeros(0)
+    counts = (marked.mapInPandas(_counts(docs.sparkSession.sparkContext.broadcast(shares)),
+                                 "gram long, raw float, target float")
+              .groupBy("gram").agg(F.sum("raw").alias("raw"), F.sum("target").alias("target")))
+    found = telling_ngrams(counts, raw, target).toArrow()
+    return found["gram"].to_numpy().view(np.uint64), found["ratio"].to_numpy()
 
 
 def good_documents(labels: DataFrame, most: int = TARGET_DOCUMENTS) -> DataFrame:
@@ -217,7 +260,4 @@ def good_quality_documents(spark: SparkSession, folder: str) -> DataFrame:
 
 def drop_rejected(docs: DataFrame, labels: DataFrame) -> DataFrame:
     """``docs`` without those that the sample leaves out."""
-    out = saved(resample(docs, labels).where("not kept")
-                .select(F.col("doc_id").alias("_id"), F.col("text_hash").alias("_hash")).distinct())
-    return docs.join(small_side(out), docs["doc_id"].eqNullSafe(F.col("_id")) &
-                     (F.xxhash64(docs["text"]) == F.col("_hash")), "left_anti")
+    return without_rows(docs, resample(docs, labels).where("not kept"))

@@ -1,13 +1,16 @@
 """Operators that arrange, rewrite or choose documents, and the pipeline. All texts are made up."""
 
+import math
 import random
 from collections import Counter, defaultdict
 
+import numpy as np
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
-from specklepair.llm import extraction, mixing, quality, sharding
+from specklepair.llm import decontamination, extraction, mixing, quality, sharding
 from specklepair.llm.chat import chat_digests, format_conversations, parse_chat
 from specklepair.llm.fingerprints import likeness, links, sketch, with_fingerprint
 
@@ -199,6 +202,51 @@ def test_quality_on_held_out_documents(spark):
     assert quality.resample(docs.limit(0), labels).count() == 0
 
 
+def test_telling_ngrams_do_not_depend_on_corpus_size(spark):
+    counts = "gram long, raw double, target double"
+    rows = [(1, 0.01, 0.0), (2, 0.01, 0.01), (3, 0.0001, 0.004), (4, 0.0001, 0.0), (5, 0.5, 0.45)]
+    for size in (10 ** 5, 10 ** 9, 10 ** 12):
+        table = spark.createDataFrame([(g, r * size, t * 20_000) for g, r, t in rows], counts)
+        found = {r["gram"]: r["ratio"] for r in quality.telling_ngrams(table, float(size), 20_000.0).collect()}
+        assert found == {1: pytest.approx(math.log(0.5 / 200.5)), 3: pytest.approx(math.log(80.5 / 2.5))}
+
+
+def test_only_copies_share_a_group(spark):
+    docs = corpus(spark, 3000, seed=4)
+    texts = [r["text"] for r in docs.where("length(text) > 60").dropDuplicates(["text"]).collect()]
+    numbers = Counter(quality.group_number(*quality.ngrams(t)) for t in texts)
+    assert max(numbers.values()) <= 0.01 * len(texts)
+    copies = spark.createDataFrame([(t, i < 10) for i, t in enumerate(texts[:20] + texts[:1] * 79)], "text string, good boolean")
+    shares, raw, target = quality.group_shares(copies)
+    assert shares[quality.group_number(*quality.ngrams(texts[0]))] == 1 / 80
+    assert raw == pytest.approx(20, abs=1) and target == pytest.approx(9 + 1 / 80, abs=1)
+
+
+def test_partial_sums_of_ngrams_add_up(spark, monkeypatch):
+    texts = [r["text"] for r in corpus(spark, 200, seed=6).collect()]
+    rows = pd.DataFrame({"text": texts, "good": [i % 3 == 0 for i in range(len(texts))]})
+    want = Counter(g for t in texts for g in set(np.concatenate(quality.ngrams(t)).view(np.int64).tolist()))
+
+    class Shares:
+        value = {}
+
+    for held in (64, 2 ** 22):
+        monkeypatch.setattr(quality, "HELD", held)
+        found = pd.concat(quality._counts(Shares)(iter([rows[:90], rows[90:]]))).groupby("gram").sum()
+        assert found["raw"].to_dict() == want
+
+
+def test_pipeline_takes_documents_with_clashing_columns(spark, tmp_path):
+    docs, labels = labeled(spark)
+    for name in ("_id", "_hash", "text_hash", "size", "words", "fingerprint", "copies"):
+        docs = docs.withColumn(name, F.lit("x"))
+    bench = spark.createDataFrame([(1, docs.where("doc_id = 7").first()["text"])], "item_id long, text string")
+    kept = quality.drop_rejected(docs, labels)
+    clean = decontamination.drop_contaminated(docs, bench)
+    assert kept.columns == clean.columns == docs.columns
+    assert clean.where("doc_id = 7").isEmpty() and 0 < kept.count() < docs.count()
+
+
 def test_pipeline_keeps_columns(spark, tmp_path):
     docs, labels = labeled(spark)
     docs.write.parquet(str(tmp_path / "documents.parquet"))
