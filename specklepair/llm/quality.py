@@ -7,7 +7,9 @@ are kept: a sample without replacement that follows the target.
 
 An n-gram counts once for each document, so a long document has no more say than a short
 one. Counts are exact: each task adds up its documents' n-grams by their 64-bit hash, and
-Spark adds up the tasks. N-grams whose counts under the two models differ no more than chance
+Spark adds up the tasks. A first pass counts documents in a table of cells that n-grams share; an
+n-gram is in no more documents than its cell, so those of thin cells are ruled out before they are
+shuffled. N-grams whose counts under the two models differ no more than chance
 explains say nothing about a document. Those that do say something are in a fair share of
 either the target or the corpus, so their number depends on the length of the texts but not on
 the number of documents.
@@ -19,6 +21,7 @@ hundred-thousandth of the corpus (or one document, in smaller ones).
 
 from __future__ import annotations
 
+import zlib
 from collections.abc import Iterator
 
 import numpy as np
@@ -32,6 +35,8 @@ from specklepair.sources.tables import load_table
 
 #: A group of copies counts as at most the corpus divided by this; so many groups exceed it at most.
 GROUP_SHARE = 100_000
+#: Cells of the first count, in chunks that are added up apart from each other.
+CELL_BITS, CHUNKS = 22, 64
 #: N-grams that a task adds up before it passes their sums on.
 HELD = 2 ** 22
 #: Good documents that the target model is fitted on at most, chosen by a hash of the id.
@@ -119,10 +124,44 @@ class RatioTable:
         return float(self.ratios[at[self.grams[at] == grams]].sum())
 
 
-def _groups(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+def cells(grams: np.ndarray) -> np.ndarray:
+    return (grams >> np.uint64(64 - CELL_BITS)).astype(np.int64)
+
+
+FIRST_PASS = "number long, good boolean, chunk int, raw binary, target binary"
+
+
+def _first_pass(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """The group of each document, then the task's cell counts, compressed by chunk."""
+    table = np.zeros((2, 2 ** CELL_BITS), np.uint32)
     for batch in batches:
-        yield pd.DataFrame({"number": np.array([group_number(*ngrams(t)) for t in batch["text"]], np.int64),
-                            "good": batch["good"]})
+        numbers = np.zeros(len(batch), np.int64)
+        for i, (text, good) in enumerate(zip(batch["text"], batch["good"])):
+            single, pairs = ngrams(text)
+            numbers[i] = group_number(single, pairs)
+            # a cell that several n-grams of a document share counts once
+            places = cells(np.concatenate([single, pairs]))
+            for row in table[:1 + good]:
+                row[places] += np.uint32(1)
+        yield pd.DataFrame({"number": numbers, "good": batch["good"], "chunk": pd.array([None] * len(batch), "Int32"),
+                            "raw": None, "target": None})
+    raw, target = ([zlib.compress(c.tobytes(), 1) for c in np.split(row, CHUNKS)] for row in table)
+    yield pd.DataFrame({"number": pd.array([None] * CHUNKS, "Int64"), "good": None,
+                        "chunk": np.arange(CHUNKS, dtype=np.int32), "raw": raw, "target": target})
+
+
+def _full_cells(least_raw: float):
+    """Which cells hold enough documents of the corpus or the target for an n-gram to count."""
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        sums = {}
+        for batch in batches:
+            for chunk, *counts in zip(batch["chunk"], batch["raw"], batch["target"]):
+                total = sums.setdefault(chunk, np.zeros((2, 2 ** CELL_BITS // CHUNKS), np.int64))
+                for row, part in zip(total, counts):
+                    row += np.frombuffer(zlib.decompress(part), np.uint32)
+        yield pd.DataFrame({"chunk": pd.array(list(sums), "Int32"), "full": [
+            np.packbits((raw >= least_raw) | (target >= int(SEEN))).tobytes() for raw, target in sums.values()]})
+    return run
 
 
 def _added(parts: list[tuple]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -134,13 +173,14 @@ def _added(parts: list[tuple]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return grams[first], np.add.reduceat(raw[order], first), np.add.reduceat(target[order], first)
 
 
-def _counts(group_shares):
+def _counts(known):
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        shares, parts, held = group_shares.value, [], 0
+        (shares, full), parts, held = known.value, [], 0
         for batch in batches:
             for text, good in zip(batch["text"], batch["good"]):
                 single, pairs = ngrams(text)
-                grams = distinct(np.concatenate([single, pairs]))
+                grams = np.concatenate([single, pairs])
+                grams = distinct(grams[full[cells(grams)]])
                 if not len(grams):
                     continue
                 share = shares.get(group_number(single, pairs), 1.0)
@@ -183,13 +223,13 @@ def telling_ngrams(counts: DataFrame, all_raw: float, all_target: float) -> Data
                         & (2 * (surprise - seen + expected) >= SIGNIFICANT)).select("gram", ratio.alias("ratio"))
 
 
-def group_shares(marked: DataFrame) -> tuple[dict[int, float], float, float]:
+def group_shares(numbered: DataFrame) -> tuple[dict[int, float], float, float]:
     """What a document of each large group of copies counts (all others count one), and what all
     documents and all good ones count together.
 
-    ``marked``: text, good.
+    ``numbered``: number of the group, good.
     """
-    groups = saved(marked.mapInPandas(_groups, "number long, good boolean").groupBy("number").agg(
+    groups = saved(numbered.groupBy("number").agg(
         F.count(F.lit(1)).alias("rows"), F.count_if("good").alias("good")))
     most = max(1.0, (groups.agg(F.sum("rows")).first()[0] or 0) / GROUP_SHARE)
     share = F.least(F.lit(1.0), most / F.col("rows"))
@@ -202,16 +242,22 @@ def fit_ratios(docs: DataFrame, good_ids: DataFrame) -> tuple[np.ndarray, np.nda
     """Hashes and log-ratios of the n-grams that tell the two models apart.
 
     Both models count over all of ``docs``. What reaches the driver is bounded: at most
-    ``GROUP_SHARE`` groups, and n-grams that are in a fair share of corpus or target.
+    ``GROUP_SHARE`` groups, one bit for each cell, and n-grams that are in a fair share of corpus or target.
     """
     # at most TARGET_DOCUMENTS ids
     known = F.broadcast(good_ids.select("doc_id", F.lit(True).alias("good")))
     marked = (docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).join(known, "doc_id", "left")
               .select("text", F.coalesce("good", F.lit(False)).alias("good")))
-    shares, raw, target = group_shares(marked)
+    first = saved(marked.mapInPandas(_first_pass, FIRST_PASS))
+    shares, raw, target = group_shares(first.where("chunk is null"))
     if not target:
         return np.zeros(0, np.uint64), np.zeros(0)
-    counts = (marked.mapInPandas(_counts(docs.sparkSession.sparkContext.broadcast(shares)),
+    full = np.zeros((CHUNKS, 2 ** CELL_BITS // CHUNKS), bool)
+    for row in (first.where("chunk is not null").select("chunk", "raw", "target").repartition("chunk")
+                .mapInPandas(_full_cells(0.999 * SEEN * raw / target), "chunk int, full binary").collect()):
+        full[row["chunk"]] = np.unpackbits(np.frombuffer(row["full"], np.uint8))
+    known = docs.sparkSession.sparkContext.broadcast((shares, full.reshape(-1)))
+    counts = (marked.mapInPandas(_counts(known),
                                  "gram long, raw float, target float")
               .groupBy("gram").agg(F.sum("raw").alias("raw"), F.sum("target").alias("target")))
     found = telling_ngrams(counts, raw, target).toArrow()

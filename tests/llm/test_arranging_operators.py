@@ -216,7 +216,8 @@ def test_only_copies_share_a_group(spark):
     texts = [r["text"] for r in docs.where("length(text) > 60").dropDuplicates(["text"]).collect()]
     numbers = Counter(quality.group_number(*quality.ngrams(t)) for t in texts)
     assert max(numbers.values()) <= 0.01 * len(texts)
-    copies = spark.createDataFrame([(t, i < 10) for i, t in enumerate(texts[:20] + texts[:1] * 79)], "text string, good boolean")
+    copies = spark.createDataFrame([(quality.group_number(*quality.ngrams(t)), i < 10)
+                                    for i, t in enumerate(texts[:20] + texts[:1] * 79)], "number long, good boolean")
     shares, raw, target = quality.group_shares(copies)
     assert shares[quality.group_number(*quality.ngrams(texts[0]))] == 1 / 80
     assert raw == pytest.approx(20, abs=1) and target == pytest.approx(9 + 1 / 80, abs=1)
@@ -227,15 +228,25 @@ def test_partial_sums_of_ngrams_add_up(spark, monkeypatch):
     rows = pd.DataFrame({"text": texts, "good": [i % 3 == 0 for i in range(len(texts))]})
     want = Counter(g for t in texts for g in set(np.concatenate(quality.ngrams(t)).view(np.int64).tolist()))
 
-    class Shares:
-        value = {}
+    class Known:
+        value = {}, np.ones(2 ** quality.CELL_BITS, bool)
 
     for held in (64, 2 ** 22):
         monkeypatch.setattr(quality, "HELD", held)
-        found = pd.concat(quality._counts(Shares)(iter([rows[:90], rows[90:]]))).groupby("gram").sum()
+        found = pd.concat(quality._counts(Known)(iter([rows[:90], rows[90:]]))).groupby("gram").sum()
         assert found["raw"].to_dict() == want
 
 
+def test_thin_cells_hold_no_telling_ngram(spark, monkeypatch):
+    docs, labels = labeled(spark)
+    good = quality.good_documents(labels)
+    grams, ratios = quality.fit_ratios(docs, good)
+    everything = quality._full_cells
+    monkeypatch.setattr(quality, "_full_cells", lambda least: everything(0))
+    all_grams, all_ratios = quality.fit_ratios(docs, good)
+    assert len(grams) and dict(zip(grams, ratios)) == pytest.approx(dict(zip(all_grams, all_ratios)))
+
+
 def test_pipeline_takes_documents_with_clashing_columns(spark, tmp_path):
     docs, labels = labeled(spark)
     for name in ("_id", "_hash", "text_hash", "size", "words", "fingerprint", "copies"):
