@@ -137,3 +137,11 @@ def test_single_pass_full_descriptor_on_dirty_table(spark, data_root):
     from specklepair.sources.images import ingest_images
     imgs = ingest_images(spark.read.parquet(f"{data_root}/odd/image_files.parquet")).cache()
     _same_descriptors(by_id(D.full_descriptor(imgs)), by_id(D.full_descriptor_by_aggregate(imgs)))
+
+
+def test_cooccurrence_is_counted_where_the_image_is(spark):
+    imgs = image_rows(spark, {"cb": checkerboard(), "row": np.array([[1.0, 2.0, 1.0]])})
+    co = D.cooccurrence(imgs)
+    assert "Exchange" not in co._jdf.queryExecution().executedPlan().toString()
+    assert {tuple(r)[1:] for r in co.where("image_id = 'row'").collect()} == {
+        ("right", 1, 2, 0.5), ("right", 2, 1, 0.5)}
