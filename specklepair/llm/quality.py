@@ -37,8 +37,8 @@ from specklepair.sources.tables import load_table
 GROUP_SHARE = 100_000
 #: Cells of the first count, in chunks that are added up apart from each other.
 CELL_BITS, CHUNKS = 22, 64
-#: N-grams that a task adds up before it passes their sums on.
-HELD = 2 ** 22
+#: N-grams that a task collects before it adds them up, and sums that it holds before it passes them on.
+HELD = 2 ** 20
 #: Good documents that the target model is fitted on at most, chosen by a hash of the id.
 TARGET_DOCUMENTS = 20_000
 #: Least likelihood-ratio statistic, log-ratio, and target documents seen or expected, for an
@@ -164,18 +164,25 @@ def _full_cells(least_raw: float):
     return run
 
 
-def _added(parts: list[tuple]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Sums of raw and target counts of each n-gram."""
-    grams, raw, target = (np.concatenate(p) for p in zip(*parts))
-    order = np.argsort(grams)
-    grams = grams[order]
-    first = np.flatnonzero(np.append(True, grams[1:] != grams[:-1]))
-    return grams[first], np.add.reduceat(raw[order], first), np.add.reduceat(target[order], first)
+def _added(sums: tuple, grams: list, weights: list) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """``sums`` (n-grams, raw and target counts) with the n-grams of more documents, each of which
+    counts its document's weights."""
+    lengths = [len(g) for g in grams]
+    every = np.concatenate([sums[0], *grams])
+    grams.clear()
+    order = np.argsort(every)
+    every = every[order]
+    first = np.flatnonzero(np.append(True, every[1:] != every[:-1]))
+    counts = [np.add.reduceat(np.append(old, np.repeat(new, lengths))[order], first)
+              for old, new in zip(sums[1:], zip(*weights))]
+    return every[first], *counts
 
 
 def _counts(known):
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        (shares, full), parts, held = known.value, [], 0
+        shares, full = known.value
+        none = np.zeros(0, np.uint64), np.zeros(0), np.zeros(0)
+        sums, found, weights, held = none, [], [], 0
         for batch in batches:
             for text, good in zip(batch["text"], batch["good"]):
                 single, pairs = ngrams(text)
@@ -184,21 +191,24 @@ def _counts(known):
                 if not len(grams):
                     continue
                 share = shares.get(group_number(single, pairs), 1.0)
-                parts.append((grams, np.full(len(grams), share), np.full(len(grams), share * good)))
+                found.append(grams)
+                weights.append((share, share * good))
                 held += len(grams)
                 if held >= HELD:
-                    parts = [_added(parts)]
-                    held = len(parts[0][0])
-                    if held >= HELD // 2:
-                        yield _count_rows(parts[0])
-                        parts, held = [], 0
-        if parts:
-            yield _count_rows(_added(parts))
+                    sums, weights, held = _added(sums, found, weights), [], 0
+                    if len(sums[0]) >= HELD:
+                        yield from _count_rows(sums)
+                        sums = none
+        if found:
+            sums = _added(sums, found, weights)
+        yield from _count_rows(sums)
     return run
 
 
-def _count_rows(sums: tuple) -> pd.DataFrame:
-    return pd.DataFrame({"gram": sums[0].view(np.int64), "raw": sums[1], "target": sums[2]})
+def _count_rows(sums: tuple, at_once: int = 2 ** 17) -> Iterator[pd.DataFrame]:
+    for start in range(0, len(sums[0]), at_once):
+        gram, raw, target = (c[start:start + at_once] for c in sums)
+        yield pd.DataFrame({"gram": gram.view(np.int64), "raw": raw, "target": target})
 
 
 def _scores(ratios):

@@ -237,6 +237,13 @@ def test_partial_sums_of_ngrams_add_up(spark, monkeypatch):
         assert found["raw"].to_dict() == want
 
 
+def test_sums_of_ngrams_leave_a_task_in_small_pieces():
+    sums = np.arange(300_000, dtype=np.uint64), np.ones(300_000), np.zeros(300_000)
+    pieces = list(quality._count_rows(sums))
+    assert max(len(p) for p in pieces) <= 2 ** 17
+    assert pd.concat(pieces)["gram"].tolist() == list(range(300_000))
+
+
 def test_thin_cells_hold_no_telling_ngram(spark, monkeypatch):
     docs, labels = labeled(spark)
     good = quality.good_documents(labels)
