@@ -44,6 +44,9 @@ TARGET_DOCUMENTS = 20_000
 #: Least likelihood-ratio statistic, log-ratio, and target documents seen or expected, for an
 #: n-gram to count.
 SIGNIFICANT, CLEAR, SEEN = 12.0, 0.7, 6.0
+#: Log-weight against a document that may be chance: so many n-grams are compared that a few of any
+#: clean text's differ between the models without meaning anything, and a long text collects several.
+DOUBT = 8.0
 TEMPERATURE = 0.1
 RUN = 8
 #: Kind of each byte of a text: 0 space, 1 letter, digit or part of a longer character, 2 sign.
@@ -287,9 +290,9 @@ def resample(docs: DataFrame, labels: DataFrame, temperature: float = TEMPERATUR
 
     ``docs``: doc_id, text. ``labels``: doc_id, quality, toxic. Other columns are ignored.
     Returns doc_id, text_hash, log_weight and kept. The sample has as many documents as the
-    weights, each at most one, add up to. ``temperature`` scales the Gumbel noise. Null and
-    empty texts have weight one; without good labels all documents do and are kept. Repeated
-    rows draw the same noise. An empty table gives an empty result.
+    weights add up to, each raised by ``DOUBT`` and at most one. ``temperature`` scales the
+    Gumbel noise. Null and empty texts have weight one; without good labels all documents do
+    and are kept. Repeated rows draw the same noise. An empty table gives an empty result.
     """
     spark = docs.sparkSession
     table = spark.sparkContext.broadcast(fit_ratios(docs, good_documents(labels)))
@@ -299,7 +302,7 @@ def resample(docs: DataFrame, labels: DataFrame, temperature: float = TEMPERATUR
     gumbel = -F.log(-F.log(uniform(F.lit(seed), "doc_id", "text_hash")))
     key = F.col("log_weight") + F.lit(temperature) * gumbel
     keyed = scored.withColumn("position", to_position(1 / (1 + F.exp(key / 8))))
-    size = scored.agg(F.sum(F.least(F.lit(1.0), F.exp("log_weight")))).first()[0] or 0.0
+    size = scored.agg(F.sum(F.least(F.lit(1.0), F.exp(F.col("log_weight") + DOUBT)))).first()[0] or 0.0
     targets = spark.range(1).select(F.lit(0).alias("part"), F.lit(float(round(size))).alias("target"))
     cut = prefix_cuts(keyed.select(F.lit(0).alias("part"), "position", F.lit(1).cast("long").alias("weight")),
                       targets).first()
