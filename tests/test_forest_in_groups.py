@@ -33,6 +33,11 @@ def test_trees_are_grown_in_groups_of_equal_size(spark, monkeypatch):
     assert [g.getNumTrees for g in groups] == [10] * 8
 
 
+def test_forests_on_many_rows_grow_in_more_groups():
+    assert [models.trees_together(n, 13_000) for n in (3, 200, 1000)] == [1, 25, 125]
+    assert [models.trees_together(n, 130_000) for n in (3, 200, 1000)] == [1, 9, 42]
+
+
 def test_boosted_trees_read_few_rows_from_one_partition(spark):
     rows = spark.createDataFrame([([float(i)], i % 2, i) for i in range(100)], "z array<double>, label int, row_id long")
     assert models.sized(rows, models.BOOSTED_ROWS_PER_PARTITION).rdd.getNumPartitions() == 1
