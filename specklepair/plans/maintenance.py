@@ -1,7 +1,7 @@
 """Incremental maintenance of the image table and the per-image descriptor table.
 
-Both tables are partitioned by a hash bucket of the image id. A delivery of new
-files is merged into the image store (``sources.image_store``); only images whose
+A delivery of new files is merged into the image store (``sources.image_store``).
+The descriptor table is partitioned by a hash bucket of the image id; only images whose
 current file changed get their descriptors recomputed, and only the buckets they
 fall in are rewritten.
 """

@@ -1,26 +1,28 @@
 """An image table kept current as new files are delivered.
 
-The store has two Parquet tables, both partitioned by a hash bucket of the image
-id: ``files`` (one row per ``.npy`` path seen, metadata only) and ``images`` (one
-decoded row per id, from its newest file). A delivery is merged by
+The store has two Parquet tables that only grow: ``files`` (one row per ``.npy`` path seen,
+metadata only) and ``images`` (one decoded row per file that was the newest of its id when it
+came). Rows of both name their delivery. A delivery is merged by
 
 1. dropping paths the store has already seen (so a repeated delivery is a no-op),
 2. choosing the newest file per touched id among its old and new paths, using
-   metadata only,
-3. decoding only the files that became current, and
-4. rewriting just the touched buckets with dynamic partition overwrite.
+   metadata only, and
+3. decoding and appending only the files that became current.
 
-``images`` is written before ``files``: if a merge stops between the two, the
-next run sees the same new paths and rewrites the same rows, so re-running is
-always safe.
+Nothing stored is written again, so a delivery costs as much as it brings, however large the
+store is. Readers leave out replaced images. ``images`` is written before ``files``: images of a
+merge that stopped between the two belong to a delivery that ``files`` doesn't name, so they are
+never read, and running it again is always safe.
 """
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from specklepair.sources.images import decode_files, image_id_of, is_npy
+from specklepair.sources.images import BROADCAST_IDS, decode_files, image_id_of, is_npy
 
 BUCKETS = 64
 IMAGE_TABLE_COLUMNS = ["image_id", "path", "modification_time", "arrived_at", "versions",
@@ -46,66 +48,47 @@ def _newest(files: DataFrame) -> DataFrame:
         "image_id", "f.path", "f.modification_time", "f.arrived_at", "versions")
 
 
-def _write(df: DataFrame, path: str, overwrite_buckets: bool) -> None:
-    writer = df.write.partitionBy("bucket")
-    if overwrite_buckets:
-        writer = writer.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-    else:
-        writer = writer.mode("overwrite")
-    writer.parquet(path)
+def _add(root: str, listing: DataFrame, files: DataFrame, current: DataFrame, mode: str) -> None:
+    """Write a delivery: the decoded ``current`` files, then the metadata of all its ``files``."""
+    delivery = F.lit(uuid.uuid4().hex)
+    images = decode_files(listing.select("path", "content").join(current, "path").select(
+        "image_id", "path", "modification_time", "arrived_at", "versions", "content"))
+    images.withColumn("delivery", delivery).write.mode(mode).parquet(f"{root}/images")
+    files.withColumn("delivery", delivery).write.mode(mode).parquet(f"{root}/files")
 
 
 def create_store(listing: DataFrame, root: str) -> None:
     """Build the store from a first file listing (``binaryFile`` columns)."""
-    files = _npy_files(listing).withColumn("bucket", bucket_of(F.col("image_id")))
-    newest = _newest(files)
-    chosen = (listing.select("path", "content")
-              .join(newest.select("image_id", "path", "modification_time", "arrived_at",
-                                  "versions"), "path"))
-    images = decode_files(chosen.select("image_id", "path", "modification_time", "arrived_at",
-                                        "versions", "content"))
-    _write(images.withColumn("bucket", bucket_of(F.col("image_id"))), f"{root}/images", False)
-    _write(files, f"{root}/files", False)
+    files = _npy_files(listing)
+    _add(root, listing, files, _newest(files), "overwrite")
 
 
 def read_images(spark: SparkSession, root: str) -> DataFrame:
-    return spark.read.parquet(f"{root}/images").select(*IMAGE_TABLE_COLUMNS)
+    """One decoded row per image id, from its newest file.
+
+    Only ids with several files can have replaced rows. While they are few enough to broadcast,
+    pixels are filtered where they are read.
+    """
+    files = spark.read.parquet(f"{root}/files")
+    several = _newest(files).where("versions > 1").select(
+        "image_id", F.col("path").alias("newest"), F.col("versions").alias("files")).checkpoint()
+    few = several.count() <= BROADCAST_IDS
+    images = spark.read.parquet(f"{root}/images").join(
+        F.broadcast(files.select("delivery").distinct()), "delivery", "left_semi")
+    return (images.join(F.broadcast(several) if few else several, "image_id", "left")
+            .where(F.col("newest").isNull() | (F.col("newest") == F.col("path")))
+            .withColumn("versions", F.coalesce("files", "versions")).select(*IMAGE_TABLE_COLUMNS))
 
 
 def merge_delivery(spark: SparkSession, root: str, listing: DataFrame) -> DataFrame:
     """Merge a delivery into the store; returns the image rows that changed file
     (image_id, path), empty when the delivery brings nothing newer."""
-    seen = spark.read.parquet(f"{root}/files")
-    new_files = (_npy_files(listing).join(seen.select("path"), "path", "left_anti")
-                 .withColumn("bucket", bucket_of(F.col("image_id"))).checkpoint())
-    if new_files.limit(1).count() == 0:
+    seen = spark.read.parquet(f"{root}/files").drop("delivery")
+    new_files = _npy_files(listing).join(seen.select("path"), "path", "left_anti").checkpoint()
+    if new_files.isEmpty():
         return spark.createDataFrame([], "image_id string, path string")
-    touched = new_files.select("image_id").distinct()
-    buckets = [r["bucket"] for r in new_files.select("bucket").distinct().collect()]
-    old_files = seen.where(F.col("bucket").isin(buckets))
-    all_files = (old_files.join(touched, "image_id", "left_semi")
-                 .select("image_id", "path", "modification_time", "arrived_at")
-                 .unionByName(new_files.select("image_id", "path", "modification_time",
-                                               "arrived_at")))
-    newest = _newest(all_files)
-    old_images = spark.read.parquet(f"{root}/images").where(F.col("bucket").isin(buckets))
-    current = old_images.select("image_id", F.col("path").alias("old_path"))
-    plan = newest.join(current, "image_id", "left")
-    changed = plan.where(F.col("old_path").isNull() | (F.col("old_path") != F.col("path")))
-    kept = plan.where(F.col("old_path") == F.col("path")).select("image_id", "versions")
-    # Files that became current are all in this delivery: decode just those.
-    fresh = decode_files(
-        listing.select("path", "content")
-        .join(changed.select("image_id", "path", "modification_time", "arrived_at", "versions"),
-              "path")
-        .select("image_id", "path", "modification_time", "arrived_at", "versions", "content"))
-    refreshed = (old_images.join(kept.withColumnRenamed("versions", "v2"), "image_id")
-                 .withColumn("versions", F.col("v2")).select(*IMAGE_TABLE_COLUMNS))
-    untouched = old_images.join(touched, "image_id", "left_anti").select(*IMAGE_TABLE_COLUMNS)
-    rewritten = (untouched.unionByName(refreshed).unionByName(fresh.select(*IMAGE_TABLE_COLUMNS))
-                 .withColumn("bucket", bucket_of(F.col("image_id"))).checkpoint())
-    changed_ids = changed.select("image_id", "path").checkpoint()
-    _write(rewritten, f"{root}/images", True)
-    _write(seen.where(F.col("bucket").isin(buckets)).unionByName(new_files)
-           .checkpoint(), f"{root}/files", True)
-    return changed_ids
+    touched = seen.join(new_files.select("image_id").distinct(), "image_id", "left_semi")
+    changed = (_newest(touched.unionByName(new_files))
+               .join(new_files.select("path"), "path", "left_semi").checkpoint())
+    _add(root, listing, new_files, changed, "append")
+    return changed.select("image_id", "path")

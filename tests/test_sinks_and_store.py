@@ -72,3 +72,30 @@ def test_store_merge_newest_wins_and_is_idempotent(spark):
     assert rows["b"]["path"].endswith("b0/b.npy") and rows["b"]["pixels"][0] == 1.0
     assert rows["c"]["error"] == "empty file"
     assert "notes" not in rows
+
+
+def test_a_delivery_writes_only_its_own_images(spark, tmp_path):
+    root = str(tmp_path / "store")
+    one, two = (_npy(np.full((4, 4), v, np.uint8)) for v in (1, 2))
+    image_store.create_store(_listing(spark, [(f"file:/s/b0/{k}.npy", 2, 2, one) for k in range(20)]), root)
+    stored = {p: p.stat().st_mtime_ns for p in (tmp_path / "store/images").glob("**/*.parquet")}
+    image_store.merge_delivery(spark, root, _listing(spark, [("file:/s/r1/3.npy", 5, 6, two)]))
+    now = {p: p.stat().st_mtime_ns for p in (tmp_path / "store/images").glob("**/*.parquet")}
+    assert stored.items() <= now.items()
+    assert spark.read.parquet(*[str(p) for p in now.keys() - stored.keys()]).count() == 1
+    assert image_store.read_images(spark, root).count() == 20
+
+
+def test_images_of_a_stopped_merge_are_not_read(spark, tmp_path):
+    root = str(tmp_path / "store")
+    one, two = (_npy(np.full((4, 4), v, np.uint8)) for v in (1, 2))
+    image_store.create_store(_listing(spark, [("file:/s/b0/a.npy", 2, 2, one)]), root)
+    # made up: what a merge leaves that stops after its images
+    left = spark.read.parquet(f"{root}/images").withColumns(
+        {"path": F.lit("file:/s/r1/a.npy"), "delivery": F.lit("stopped")})
+    left.write.mode("append").parquet(f"{root}/images")
+    assert [r["path"] for r in image_store.read_images(spark, root).collect()] == ["file:/s/b0/a.npy"]
+    later = _listing(spark, [("file:/s/r1/a.npy", 5, 6, two)])
+    assert image_store.merge_delivery(spark, root, later).count() == 1
+    assert [(r["path"], r["pixels"][0]) for r in image_store.read_images(spark, root).collect()] == \
+        [("file:/s/r1/a.npy", 2.0)]
